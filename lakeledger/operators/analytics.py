@@ -52,7 +52,8 @@ def reversal_chain_roots(transactions: DataFrame, max_steps: int = 10_000,
     with the current transactions on the next reference, so the work per
     step is one shuffle join of a shrinking frontier.  Each walker carries
     the ids it has visited (its own chain only) to detect cycles.  Steps
-    stop when no walker is left; lineage is cut with reliable checkpoints.
+    stop when no walker is left; lineage is cut with reliable checkpoints
+    in the session's checkpoint folder when one is configured.
     """
     nodes = transactions.select(F.col("transaction_id").alias("_id"),
                                 F.col("reference_id").alias("_next"),
@@ -60,6 +61,7 @@ def reversal_chain_roots(transactions: DataFrame, max_steps: int = 10_000,
     frontier = (transactions.filter(F.col("is_reverse"))
                 .select("transaction_id", F.col("reference_id").alias("x"),
                         F.lit(1).alias("depth"), F.array("transaction_id").alias("path")))
+    can_checkpoint = bool(transactions.sparkSession.sparkContext.getCheckpointDir())
     finished = []
     step = 0
     while True:
@@ -70,7 +72,7 @@ def reversal_chain_roots(transactions: DataFrame, max_steps: int = 10_000,
                .when(~F.coalesce(F.col("_rev"), F.lit(False)), F.lit("original")))
         labelled = joined.select("transaction_id", "x", "depth", "path", "_next",
                                  end.alias("end"))
-        if step % checkpoint_every == 0:
+        if can_checkpoint and step % checkpoint_every == 0:
             labelled = labelled.checkpoint()
         finished.append(labelled.filter(F.col("end").isNotNull())
                         .select("transaction_id", F.col("x").alias("root_id"),

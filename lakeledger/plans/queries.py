@@ -395,3 +395,18 @@ def risk_score_distribution(spark, folder):
     return analytics.risk_score_distribution(transactions_enriched(spark, folder))
 
 
+
+
+# -- publication -------------------------------------------------------------
+def refresh_star_schema(spark, folder, warehouse: str | None = None):
+    """Publish gold and the five star tables into ``warehouse``.
+
+    Without a warehouse, a new folder under the session's shared checkpoint
+    folder is used.
+    """
+    import uuid
+
+    from lakeledger.plans.publish import refresh_star_schema as publish
+    from lakeledger.session import checkpoint_root
+    target = warehouse or f"{checkpoint_root(spark)}/star-schema-{uuid.uuid4().hex}"
+    return publish(spark, transactions_enriched(spark, folder), target)

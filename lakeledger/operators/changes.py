@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.functions.cleaning import clean_string
 from lakeledger.payments import Feed
 
 UPSERT = "UPSERT"
@@ -27,9 +28,19 @@ def change_records(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def typed_changes(changes: DataFrame, feed: Feed) -> DataFrame:
-    """Clean and type the business fields in one projection; audit columns kept."""
+    """Clean, then type the business fields; audit columns kept.
+
+    Cleaning (trim and placeholder tokens) runs once per field in its own
+    projection; the typing projection reads the cleaned value several times
+    (date layouts, amount forms), and Catalyst keeps the two projections
+    apart instead of repeating the cleaning for every use.  Both stay in one
+    generated stage.
+    """
+    tail = ("_cdc_operation", "_sequence_ts", "_record_hash", "_raw_record",
+            "_source_file", "_ingested_at", "_load_date")
+    cleaned = changes.select(*[clean_string(c).alias(c) for c in feed.columns], *tail)
     typed = feed.typing()
-    return changes.select(
+    return cleaned.select(
         *[typed[c].alias(c) for c in feed.typed_columns],
         "_cdc_operation", "_sequence_ts", "_record_hash", "_raw_record",
         "_source_file", "_ingested_at", "_load_date",

@@ -52,11 +52,15 @@ def validate(typed: DataFrame, business: Sequence[str], rules: Sequence[Rule]) -
     time and the load date is its date; the result does not depend on when
     the job runs, which keeps reruns and restarts reproducible.
     """
-    errors = quality_errors(rules)
-    return typed.select(
+    # The rule list is produced by a one-row generator.  A filter on the
+    # outcome (valid or invalid rows) cannot be pushed below a generator, so
+    # the rules are evaluated once per row, after the typing projection,
+    # instead of being inlined into a scan filter and evaluated again.
+    checked = typed.select("*", F.explode(F.array(quality_errors(rules))).alias("quality_errors"))
+    return checked.select(
         *[F.col(c) for c in business],
-        errors.alias("quality_errors"),
-        (F.size(errors) == 0).alias("is_valid"),
+        "quality_errors",
+        (F.size("quality_errors") == 0).alias("is_valid"),
         F.col("_ingested_at").alias("_processed_at"),
         "_cdc_operation", "_sequence_ts", "_record_hash", "_raw_record",
         "_source_file", "_ingested_at",

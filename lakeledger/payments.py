@@ -42,7 +42,7 @@ class Feed:
     key: str                        # business key of the current-state table
     columns: tuple[str, ...]        # raw business columns, all text, in order
     typed_columns: tuple[str, ...]  # business columns after typing, in order
-    typing: Callable[[], dict[str, Column]]
+    typing: Callable[[], dict[str, Column]]   # over columns already through clean_string
     rules: tuple[Rule, ...]
     landing_table: str              # name of the landing table of the feed
 
@@ -68,44 +68,50 @@ class Feed:
 
 
 def _transaction_typing() -> dict[str, Column]:
-    ttype = C.lower_clean("transaction_type")
+    """Typed transaction columns from already-cleaned text columns."""
+    c = F.col
+    ttype = F.lower(c("transaction_type"))
     return {
-        "transaction_id": C.clean_string("transaction_id"),
-        "user_id": C.clean_string("user_id"),
-        "merchant_id": C.clean_string("merchant_id"),
-        "channel": C.lower_clean("channel"),
+        "transaction_id": c("transaction_id"),
+        "user_id": c("user_id"),
+        "merchant_id": c("merchant_id"),
+        "channel": F.lower(c("channel")),
         "transaction_type": ttype,
-        "amount": C.parse_amount("amount"),
-        "currency": C.upper_clean("currency"),
-        "transaction_date": C.parse_date("transaction_date"),
-        "status": C.lower_clean("status"),
-        "reference_id": C.clean_string("reference_id"),
+        "amount": C.parse_clean_amount(c("amount")),
+        "currency": F.upper(c("currency")),
+        "transaction_date": C.parse_clean_date(c("transaction_date")),
+        "status": F.lower(c("status")),
+        "reference_id": c("reference_id"),
         "is_reverse": ttype == F.lit(REVERSAL_TYPE),
     }
 
 
 def _merchant_typing() -> dict[str, Column]:
+    """Typed merchant columns from already-cleaned text columns."""
+    c = F.col
     return {
-        "merchant_id": C.clean_string("merchant_id"),
-        "merchant_name": C.clean_string("merchant_name"),
-        "category": C.lower_clean("category"),
-        "country": C.normalize_country("country"),
-        "affiliation_date": C.parse_date("affiliation_date"),
-        "status": C.normalize_status("status"),
-        "risk_level": C.normalize_risk("risk_level"),
+        "merchant_id": c("merchant_id"),
+        "merchant_name": c("merchant_name"),
+        "category": F.lower(c("category")),
+        "country": C.normalize_country("country", cleaned=True),
+        "affiliation_date": C.parse_clean_date(c("affiliation_date")),
+        "status": C.normalize_status("status", cleaned=True),
+        "risk_level": C.normalize_risk("risk_level", cleaned=True),
     }
 
 
 def _user_typing() -> dict[str, Column]:
+    """Typed user columns from already-cleaned text columns."""
+    c = F.col
     return {
-        "user_id": C.clean_string("user_id"),
-        "full_name": C.clean_string("full_name"),
-        "document_id": C.clean_string("document_id"),
-        "email": C.normalize_email("email"),
-        "phone": C.normalize_phone("phone"),
-        "country": C.normalize_country("country"),
-        "segment": C.normalize_segment("segment"),
-        "registration_date": C.parse_date("registration_date"),
+        "user_id": c("user_id"),
+        "full_name": c("full_name"),
+        "document_id": c("document_id"),
+        "email": C.normalize_email("email", cleaned=True),
+        "phone": C.normalize_phone("phone", cleaned=True),
+        "country": C.normalize_country("country", cleaned=True),
+        "segment": C.normalize_segment("segment", cleaned=True),
+        "registration_date": C.parse_clean_date(c("registration_date")),
     }
 
 

@@ -18,7 +18,7 @@ from lakeledger.operators import cdc, changes, enrich, quality, raw, star
 from lakeledger.operators.quarantine import quarantine
 from lakeledger.payments import Feed
 from lakeledger.sources import landing
-from lakeledger.sources.descriptors import FeedDescriptor, descriptor_for
+from lakeledger.sources.descriptors import FeedDescriptor, resolve_descriptors
 
 
 class MedallionPlan:
@@ -41,13 +41,25 @@ class MedallionPlan:
     def descriptors(self) -> DataFrame:
         return landing.read_table(self.spark, self.folder, "feed_descriptors")
 
+    @cached_property
+    def _resolved(self) -> dict[str, FeedDescriptor]:
+        """Every feed's effective descriptor, resolved in one small job.
+
+        The descriptor list is configuration (a handful of rows), so the
+        resolved rows are brought to the driver once per plan.
+        """
+        return {r.source_name: FeedDescriptor(**r.asDict())
+                for r in resolve_descriptors(self.descriptors).collect()}
+
     def descriptor(self, feed: Feed) -> FeedDescriptor | None:
         if not self.use_descriptors:
             return None
-        return descriptor_for(self.descriptors, feed.name)
+        if feed.name not in self._resolved:
+            raise LookupError(f"no active feed descriptor for source '{feed.name}'")
+        return self._resolved[feed.name]
 
     def landing(self, feed: Feed) -> DataFrame:
-        return landing.read_landing(self.spark, self.folder, feed.landing_table)
+        return landing.spread(landing.read_landing(self.spark, self.folder, feed.landing_table))
 
     # -- bronze -----------------------------------------------------------
     def raw(self, feed: Feed) -> DataFrame:

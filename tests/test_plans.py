@@ -9,14 +9,27 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_cleaning_path_has_no_exchange_and_no_python(spark, small):
+def test_cleaning_path_has_no_keyed_shuffle_and_no_python(spark, small):
     p = MedallionPlan(spark, small)
     for stage in (p.validated(P.TRANSACTIONS), p.validated(P.MERCHANTS)):
         text = plan_text(stage)
-        assert "Exchange" not in text
+        assert "hashpartitioning" not in text and "rangepartitioning" not in text
         assert "Python" not in text and "ArrowEval" not in text
 
 
+def test_spread_leaves_well_split_inputs_alone(spark, small):
+    from lakeledger.sources import landing
+    df = landing.read_landing(spark, small, "txn_landing")
+    assert landing.spread(df, min_partitions=1) is df
+    assert "RoundRobinPartitioning" in plan_text(landing.spread(df, min_partitions=64))
+
+
+def test_validation_is_not_pushed_into_the_scan(spark, small):
+    text = plan_text(MedallionPlan(spark, small).valid(P.TRANSACTIONS))
+    scan_line = [line for line in text.split("\n") if "FileScan" in line][0]
+    assert "inválido" not in scan_line
+
+
 def test_gold_has_no_python_evaluation(spark, small):
     text = plan_text(Q.transactions_enriched(spark, small))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text

@@ -3,13 +3,18 @@
 from pyspark.sql import functions as F
 
 from lakeledger import payments as P
+from lakeledger.functions.cleaning import clean_string
 from lakeledger.operators import changes, quality
 
 TXN_COLS = ", ".join(f"{c} string" for c in P.TRANSACTIONS.columns)
 
 
+def cleaned(df, feed):
+    return df.select(*[clean_string(c).alias(c) for c in feed.columns])
+
+
 def typed_rows(spark, rows):
-    df = spark.createDataFrame(rows, TXN_COLS)
+    df = cleaned(spark.createDataFrame(rows, TXN_COLS), P.TRANSACTIONS)
     typed = df.select(*[v.alias(k) for k, v in P.TRANSACTIONS.typing().items()])
     return typed.select("*", quality.quality_errors(P.TRANSACTION_RULES).alias("errors"))
 
@@ -40,7 +45,8 @@ def test_merchant_risk_null_passes(spark):
     df = spark.createDataFrame([("MCH-00001", "Tienda", "Retail", "Perú", "2023/03/01", "Active",
                                  "Sin clasificar"),
                                 ("MCH-1", None, "ropa", None, "x", "inactive", "extremo")], cols)
-    typed = df.select(*[v.alias(k) for k, v in P.MERCHANTS.typing().items()])
+    typed = cleaned(df, P.MERCHANTS).select(
+        *[v.alias(k) for k, v in P.MERCHANTS.typing().items()])
     errs = [r[0] for r in typed.select(quality.quality_errors(P.MERCHANT_RULES)).collect()]
     assert errs[0] == []
     assert errs[1] == ["merchant_id inválido o nulo", "merchant_name vacío o nulo",

@@ -44,36 +44,38 @@ def unmatched_reversals(transactions: DataFrame) -> DataFrame:
             .select("transaction_id", "reference_id", "transaction_date", "amount", "currency"))
 
 
-def reversal_chain_roots(transactions: DataFrame, max_steps: int = 10_000,
-                         checkpoint_every: int = 4) -> DataFrame:
+def _materialize(df: DataFrame, reliable: bool) -> DataFrame:
+    """Store an intermediate result once: a reliable checkpoint in the shared
+    checkpoint folder when one is configured, else the block cache."""
+    return df.checkpoint() if reliable else df.persist()
+
+
+def reversal_chain_roots(transactions: DataFrame, max_steps: int = 10_000) -> DataFrame:
     """Follow every reversal's reference links to the start of its chain.
 
     A breadth-first walk: each step equi-joins the reversals still walking
-    with the current transactions on the next reference, so the work per
-    step is one shuffle join of a shrinking frontier.  Each walker carries
-    the ids it has visited (its own chain only) to detect cycles.  Steps
-    stop when no walker is left; lineage is cut with reliable checkpoints
-    in the session's checkpoint folder when one is configured.
+    with the link table (id, reference, is_reverse) on the next reference,
+    so the work per step is one join of a shrinking frontier against a
+    stored table.  Each walker carries the ids it has visited (its own chain
+    only) to detect cycles.  The link table and every step's frontier are
+    materialized, so a step never recomputes the layers below it; steps stop
+    when no walker is left.
     """
-    nodes = transactions.select(F.col("transaction_id").alias("_id"),
-                                F.col("reference_id").alias("_next"),
-                                F.col("is_reverse").alias("_rev"))
-    frontier = (transactions.filter(F.col("is_reverse"))
-                .select("transaction_id", F.col("reference_id").alias("x"),
-                        F.lit(1).alias("depth"), F.array("transaction_id").alias("path")))
-    can_checkpoint = bool(transactions.sparkSession.sparkContext.getCheckpointDir())
+    reliable = bool(transactions.sparkSession.sparkContext.getCheckpointDir())
+    nodes = _materialize(transactions.select(F.col("transaction_id").alias("_id"),
+                                             F.col("reference_id").alias("_next"),
+                                             F.col("is_reverse").alias("_rev")), reliable)
+    frontier = (nodes.filter(F.col("_rev"))
+                .select(F.col("_id").alias("transaction_id"), F.col("_next").alias("x"),
+                        F.lit(1).alias("depth"), F.array(F.col("_id")).alias("path")))
     finished = []
-    step = 0
-    while True:
-        step += 1
+    for _ in range(max_steps):
         joined = frontier.join(nodes, frontier["x"] == nodes["_id"], "left")
         end = (F.when(F.col("x").isNull() | F.col("_id").isNull(), F.lit("missing"))
                .when(F.array_contains("path", F.col("x")), F.lit("cycle"))
                .when(~F.coalesce(F.col("_rev"), F.lit(False)), F.lit("original")))
-        labelled = joined.select("transaction_id", "x", "depth", "path", "_next",
-                                 end.alias("end"))
-        if can_checkpoint and step % checkpoint_every == 0:
-            labelled = labelled.checkpoint()
+        labelled = _materialize(joined.select("transaction_id", "x", "depth", "path", "_next",
+                                              end.alias("end")), reliable)
         finished.append(labelled.filter(F.col("end").isNotNull())
                         .select("transaction_id", F.col("x").alias("root_id"),
                                 F.col("depth").cast("int").alias("depth"), "end"))
@@ -81,7 +83,7 @@ def reversal_chain_roots(transactions: DataFrame, max_steps: int = 10_000,
                     .select("transaction_id", F.col("_next").alias("x"),
                             (F.col("depth") + 1).alias("depth"),
                             F.concat("path", F.array("x")).alias("path")))
-        if step >= max_steps or frontier.isEmpty():
+        if frontier.isEmpty():
             break
     out = finished[0]
     for part in finished[1:]:

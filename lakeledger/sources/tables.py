@@ -130,3 +130,70 @@ class SnapshotTable:
         if self.schema is not None:
             reader = reader.schema(self.schema)
         return reader.parquet(self.version_path(v))
+
+
+class BucketedTable:
+    """Keyed table split into hash buckets, versioned per bucket.
+
+    Rows live under ``data/version=<v>/bucket=<b>``; a version's manifest
+    (``manifest/version=<v>``, committed by Spark's ``_SUCCESS`` marker)
+    names, for every bucket, the version folder that holds it.  A new version
+    rewrites only the buckets it changes and points at the previous folders
+    for all others, so an update touching a few keys costs a few buckets, not
+    the whole table.  Readers follow the newest committed manifest, so they
+    never see a partial version.  The manifest has one row per bucket and is
+    read on the driver (bounded by the bucket count).
+    """
+
+    BUCKET = "bucket"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None,
+                 buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.buckets = buckets
+
+    def _manifests(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/manifest", T.StructType([
+            T.StructField(self.BUCKET, T.IntegerType()), T.StructField("version", T.LongType())]))
+
+    def data_path(self, version: int) -> str:
+        return f"{self.path}/data/version={version:012d}"
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        return self._manifests().latest_version(before)
+
+    def manifest(self, version: int | None = None) -> dict[int, int]:
+        v = self.latest_version() if version is None else version
+        if v is None:
+            return {}
+        return {r[self.BUCKET]: r["version"] for r in self._manifests().read(v).collect()}
+
+    def read_buckets(self, manifest: dict[int, int], buckets=None) -> DataFrame:
+        chosen = sorted(manifest if buckets is None else set(buckets) & set(manifest))
+        if not chosen:
+            if self.schema is None:
+                raise FileNotFoundError(f"table {self.path} has no committed version")
+            return _empty(self.spark, self.schema)
+        paths = [f"{self.data_path(manifest[b])}/{self.BUCKET}={b}" for b in chosen]
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*paths)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return self.read_buckets(self.manifest(version))
+
+    def publish_buckets(self, rows: DataFrame, version: int, previous: dict[int, int],
+                        touched: list[int]) -> None:
+        """Write the rows of the touched buckets (column ``bucket``) as ``version``.
+
+        The rows are clustered by bucket first, so each bucket is one file.
+        """
+        (rows.repartition(self.BUCKET).write.mode("overwrite").partitionBy(self.BUCKET)
+         .parquet(self.data_path(version)))
+        entries = {**previous, **{b: version for b in touched}}
+        manifest = self.spark.createDataFrame(sorted(entries.items()),
+                                              f"{self.BUCKET} int, version long")
+        self._manifests().publish(manifest.coalesce(1), version)

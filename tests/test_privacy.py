@@ -28,3 +28,13 @@ def test_preview_is_ordered_and_short(spark, small):
     ids = [r.user_id for r in rows]
     assert len(rows) == 5 and ids == sorted(ids)
     assert all(r.full_name in (None, "***MASKED***") for r in rows)
+
+
+def test_sql_mask_functions_match_the_column_functions(spark):
+    from lakeledger.functions.sql import register_sql_functions
+    register_sql_functions(spark)
+    row = spark.sql("SELECT mask_email('a@b@c') AS e, mask_email('abc') AS f, "
+                    "mask_phone('12345') AS p, mask_phone('123') AS q, "
+                    "mask_string('x') AS s, mask_string(NULL) AS n").first()
+    assert tuple(row) == ("***@b", "***MASKED_EMAIL***", "******2345", "******",
+                          "***MASKED***", None)

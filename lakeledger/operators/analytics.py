@@ -230,3 +230,50 @@ def schema_drift_report(raw_transactions: DataFrame, raw_merchants: DataFrame,
                    F.coalesce("rescued_rows", F.lit(0)).cast("bigint").alias("rescued_rows"),
                    "header_matches"))
     return txn.unionByName(mer).unionByName(usr)
+
+
+def quarantine_recovery(validated: DataFrame, key: str) -> DataFrame:
+    """Keys first rejected and later accepted, with the time it took.
+
+    Per key: the earliest rejected change, its joined reasons, the number of
+    rejected changes, and the first accepted change at or after that first
+    rejection.  A window over the key computes the first rejection for every
+    change of the key; the aggregation that follows reuses the window's
+    partitioning, so the whole query is one shuffle on the key.
+    """
+    w = Window.partitionBy(key)
+    ts = F.col("_ingested_at")
+    marked = (validated.filter(F.col(key).isNotNull())
+              .select(key, "is_valid", ts, "quality_errors")
+              .withColumn("_first_rejected", F.min(F.when(~F.col("is_valid"), ts)).over(w)))
+    per_key = (marked.filter(F.col("_first_rejected").isNotNull())
+               .groupBy(key)
+               .agg(F.min("_first_rejected").alias("first_rejected_at"),
+                    F.count_if(~F.col("is_valid")).alias("rejected_changes"),
+                    F.min_by(F.when(~F.col("is_valid"), F.array_join("quality_errors", "; ")),
+                             F.when(~F.col("is_valid"), ts)).alias("first_rejection_reason"),
+                    F.min(F.when(F.col("is_valid") & (ts >= F.col("_first_rejected")), ts))
+                    .alias("first_accepted_at")))
+    delay = F.unix_seconds("first_accepted_at") - F.unix_seconds("first_rejected_at")
+    return (per_key.filter(F.col("first_accepted_at").isNotNull())
+            .select(key, "rejected_changes", "first_rejected_at", "first_rejection_reason",
+                    "first_accepted_at", delay.cast("bigint").alias("delay_seconds")))
+
+
+def merchant_risk_changes(valid_merchants: DataFrame) -> DataFrame:
+    """Accepted merchant versions whose risk level or status differs from the
+    previous accepted version of the same merchant (null-safe comparison)."""
+    versions = valid_merchants.select("merchant_id", "_sequence_ts", "_source_file",
+                                      "_record_hash", "risk_level", "status") \
+        .dropDuplicates(["merchant_id", "_sequence_ts", "_source_file", "_record_hash"])
+    w = Window.partitionBy("merchant_id").orderBy("_sequence_ts", "_source_file", "_record_hash")
+    with_prev = versions.select(
+        "*", F.lag("risk_level").over(w).alias("previous_risk_level"),
+        F.lag("status").over(w).alias("previous_status"),
+        F.row_number().over(w).alias("_version"))
+    changed = ~F.col("risk_level").eqNullSafe(F.col("previous_risk_level")) \
+        | ~F.col("status").eqNullSafe(F.col("previous_status"))
+    return (with_prev.filter((F.col("_version") > 1) & changed)
+            .select("merchant_id", F.col("_sequence_ts").alias("changed_at"),
+                    F.col("_source_file").alias("source_file"), "previous_risk_level",
+                    "risk_level", "previous_status", "status"))

@@ -410,3 +410,14 @@ def refresh_star_schema(spark, folder, warehouse: str | None = None):
     from lakeledger.session import checkpoint_root
     target = warehouse or f"{checkpoint_root(spark)}/star-schema-{uuid.uuid4().hex}"
     return publish(spark, transactions_enriched(spark, folder), target)
+
+
+def quarantine_recovery(spark, folder):
+    """Transaction keys first rejected and later accepted, with the delay."""
+    return analytics.quarantine_recovery(plan(spark, folder).validated(P.TRANSACTIONS),
+                                         "transaction_id")
+
+
+def merchant_risk_changes(spark, folder):
+    """Risk level or status changes between consecutive accepted merchant versions."""
+    return analytics.merchant_risk_changes(plan(spark, folder).valid(P.MERCHANTS))

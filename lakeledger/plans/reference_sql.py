@@ -674,3 +674,35 @@ def reference_query(name: str) -> str:
 
 
 ORACLES = {name: reference_query(name) for name in ORACLE_STAGES}
+
+_stage("quarantine_recovery", ("validated_transaction_changes",), """
+SELECT transaction_id, rejected_changes, first_rejected_at, first_rejection_reason,
+  first_accepted_at, CAST(epoch(first_accepted_at) - epoch(first_rejected_at) AS BIGINT)
+    AS delay_seconds
+FROM (SELECT v.transaction_id,
+        count(*) FILTER (WHERE NOT v.is_valid) AS rejected_changes,
+        min(v._ingested_at) FILTER (WHERE NOT v.is_valid) AS first_rejected_at,
+        arg_min(array_to_string(v.quality_errors, '; '), v._ingested_at)
+          FILTER (WHERE NOT v.is_valid) AS first_rejection_reason,
+        min(v._ingested_at) FILTER (WHERE v.is_valid AND v._ingested_at >= r.first_rejected)
+          AS first_accepted_at
+      FROM validated_transaction_changes v
+      JOIN (SELECT transaction_id, min(_ingested_at) AS first_rejected
+            FROM validated_transaction_changes WHERE NOT is_valid AND transaction_id IS NOT NULL
+            GROUP BY transaction_id) r ON v.transaction_id = r.transaction_id
+      GROUP BY v.transaction_id) k
+WHERE first_accepted_at IS NOT NULL""")
+
+_stage("merchant_risk_changes", ("valid_merchant_changes",), """
+SELECT merchant_id, _sequence_ts AS changed_at, _source_file AS source_file,
+  previous_risk_level, risk_level, previous_status, status
+FROM (SELECT *, lag(risk_level) OVER w AS previous_risk_level,
+        lag(status) OVER w AS previous_status, row_number() OVER w AS version
+      FROM (SELECT DISTINCT ON (merchant_id, _sequence_ts, _source_file, _record_hash)
+              merchant_id, _sequence_ts, _source_file, _record_hash, risk_level, status
+            FROM valid_merchant_changes) d
+      WINDOW w AS (PARTITION BY merchant_id ORDER BY _sequence_ts, _source_file, _record_hash)) x
+WHERE version > 1 AND (risk_level IS DISTINCT FROM previous_risk_level
+                       OR status IS DISTINCT FROM previous_status)""")
+
+ORACLES = {name: reference_query(name) for name in STAGES}

@@ -237,25 +237,25 @@ def quarantine_recovery(validated: DataFrame, key: str) -> DataFrame:
 
     Per key: the earliest rejected change, its joined reasons, the number of
     rejected changes, and the first accepted change at or after that first
-    rejection.  A window over the key computes the first rejection for every
-    change of the key; the aggregation that follows reuses the window's
-    partitioning, so the whole query is one shuffle on the key.
+    rejection.  Rejections and acceptances are each aggregated per key with
+    map-side combining (a hot key is reduced before any shuffle); the
+    accepted changes are then joined to their key's first rejection, and the
+    final aggregation reuses the join's partitioning on the key.
     """
-    w = Window.partitionBy(key)
     ts = F.col("_ingested_at")
-    marked = (validated.filter(F.col(key).isNotNull())
-              .select(key, "is_valid", ts, "quality_errors")
-              .withColumn("_first_rejected", F.min(F.when(~F.col("is_valid"), ts)).over(w)))
-    per_key = (marked.filter(F.col("_first_rejected").isNotNull())
-               .groupBy(key)
-               .agg(F.min("_first_rejected").alias("first_rejected_at"),
-                    F.count_if(~F.col("is_valid")).alias("rejected_changes"),
-                    F.min_by(F.when(~F.col("is_valid"), F.array_join("quality_errors", "; ")),
-                             F.when(~F.col("is_valid"), ts)).alias("first_rejection_reason"),
-                    F.min(F.when(F.col("is_valid") & (ts >= F.col("_first_rejected")), ts))
-                    .alias("first_accepted_at")))
+    keyed = validated.filter(F.col(key).isNotNull())
+    rejected = (keyed.filter(~F.col("is_valid")).groupBy(key)
+                .agg(F.min(ts).alias("first_rejected_at"),
+                     F.count(F.lit(1)).alias("rejected_changes"),
+                     F.min_by(F.array_join("quality_errors", "; "), ts)
+                     .alias("first_rejection_reason")))
+    accepted = keyed.filter(F.col("is_valid")).select(F.col(key).alias("_a_key"),
+                                                      ts.alias("_accepted_at"))
+    firsts = (rejected.join(accepted, (rejected[key] == accepted["_a_key"])
+                            & (accepted["_accepted_at"] >= rejected["first_rejected_at"]))
+              .groupBy(key).agg(F.min("_accepted_at").alias("first_accepted_at")))
     delay = F.unix_seconds("first_accepted_at") - F.unix_seconds("first_rejected_at")
-    return (per_key.filter(F.col("first_accepted_at").isNotNull())
+    return (rejected.join(firsts, key)
             .select(key, "rejected_changes", "first_rejected_at", "first_rejection_reason",
                     "first_accepted_at", delay.cast("bigint").alias("delay_seconds")))
 

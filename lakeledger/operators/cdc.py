@@ -41,20 +41,27 @@ def superseded_changes(valid: DataFrame, key: str, detail: str,
                        sequence: Sequence[str] = SEQUENCE) -> DataFrame:
     """Accepted changes that lost to the key's winner, next to that winner.
 
-    The distinct versions of each key are ranked once; the winner's columns
-    are spread to the other versions of its key with ``first`` over the same
-    window, so no self-join is needed.
+    The winner of each key comes from an aggregation that combines on the
+    map side (``max_by`` over the sequence), so a key with very many versions
+    is reduced before the shuffle; the distinct versions are then equi-joined
+    to their key's winner, a join that adaptive execution splits when one
+    key is hot.
     """
     versions = valid.select(key, *sequence, detail).dropDuplicates([key, *sequence])
-    w = Window.partitionBy(key).orderBy(*_newest_first(sequence))
-    ranked = versions.select(
-        "*",
-        F.row_number().over(w).alias("_rank"),
-        F.first(F.col(sequence[0])).over(w).alias("winner_sequence_ts"),
-        F.first(F.col(sequence[1])).over(w).alias("winner_source_file"),
-        F.first(F.col(detail)).over(w).alias(f"winner_{detail}"),
-    )
-    return ranked.filter(F.col("_rank") > 1).drop("_rank")
+    order = F.struct(*[F.col(c) for c in sequence])
+    winners = (versions.groupBy(key)
+               .agg(F.max_by(F.struct(*[F.col(c) for c in sequence], F.col(detail)), order)
+                    .alias("_w"))
+               .select(F.col(key).alias("_w_key"), "_w"))
+    joined = versions.join(winners, versions[key] == winners["_w_key"])
+    is_winner = F.lit(True)
+    for c in sequence:
+        is_winner = is_winner & F.col(c).eqNullSafe(F.col(f"_w.{c}"))
+    return joined.filter(~is_winner).select(
+        key, *sequence, detail,
+        F.col(f"_w.{sequence[0]}").alias("winner_sequence_ts"),
+        F.col(f"_w.{sequence[1]}").alias("winner_source_file"),
+        F.col(f"_w.{detail}").alias(f"winner_{detail}"))
 
 
 def redelivered_changes(changes: DataFrame, key: str) -> DataFrame:

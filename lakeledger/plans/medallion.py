@@ -59,7 +59,8 @@ class MedallionPlan:
         return self._resolved[feed.name]
 
     def landing(self, feed: Feed) -> DataFrame:
-        return landing.spread(landing.read_landing(self.spark, self.folder, feed.landing_table))
+        rows = landing.read_landing(self.spark, self.folder, feed.landing_table)
+        return landing.spread(rows, by=landing.POSITION_COLUMNS[feed.landing_table])
 
     # -- bronze -----------------------------------------------------------
     def raw(self, feed: Feed) -> DataFrame:

@@ -34,7 +34,8 @@ def ingest_raw(spark: SparkSession, feed: Feed, landing_path: str, raw_table: Ap
     def apply(batch: DataFrame, batch_id: int) -> None:
         if max_batches is not None and done["n"] >= max_batches:
             raise _StopRun()
-        raw_table.write_batch(raw_projection(feed, L.spread(batch), descriptor),
+        rows = L.spread(batch, by=L.POSITION_COLUMNS[feed.landing_table])
+        raw_table.write_batch(raw_projection(feed, rows, descriptor),
                               f"{batch_id:012d}")
         done["n"] += 1
 

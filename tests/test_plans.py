@@ -13,7 +13,9 @@ def test_cleaning_path_has_no_keyed_shuffle_and_no_python(spark, small):
     p = MedallionPlan(spark, small)
     for stage in (p.validated(P.TRANSACTIONS), p.validated(P.MERCHANTS)):
         text = plan_text(stage)
-        assert "hashpartitioning" not in text and "rangepartitioning" not in text
+        keyed = [line for line in text.split("\n") if "hashpartitioning" in line
+                 and "hashpartitioning(source_file" not in line]
+        assert not keyed and "rangepartitioning" not in text
         assert "Python" not in text and "ArrowEval" not in text
 
 
@@ -22,6 +24,8 @@ def test_spread_leaves_well_split_inputs_alone(spark, small):
     df = landing.read_landing(spark, small, "txn_landing")
     assert landing.spread(df, min_partitions=1) is df
     assert "RoundRobinPartitioning" in plan_text(landing.spread(df, min_partitions=64))
+    hashed = plan_text(landing.spread(df, min_partitions=64, by=("source_file", "line_no")))
+    assert "hashpartitioning(source_file" in hashed
 
 
 def test_validation_is_not_pushed_into_the_scan(spark, small):

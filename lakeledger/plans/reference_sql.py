@@ -296,7 +296,8 @@ _stage("quarantine_records",
 _risk_base = " ".join(f"WHEN m.risk_level = {_q(k)} THEN {v}" for k, v in M.RISK_BASE.items())
 _channel_id = " ".join(f"WHEN t.channel = {_q(k)} THEN {v[0]}" for k, v in M.CHANNELS.items())
 _channel_name = " ".join(f"WHEN t.channel = {_q(k)} THEN {_q(v[1])}" for k, v in M.CHANNELS.items())
-_stage("transactions_enriched", ("current_transactions", "current_merchants", "current_users"), f"""
+def _enriched(source: str) -> str:
+    return f"""
 SELECT t.transaction_id, t.transaction_date,
   CAST(strftime(t.transaction_date, '%Y%m%d') AS INTEGER) AS date_key,
   CAST(year(t.transaction_date) AS INTEGER) AS year,
@@ -321,9 +322,13 @@ SELECT t.transaction_id, t.transaction_date,
   u.full_name, u.document_id, u.email, u.phone, u.country AS user_country,
   u.segment AS user_segment, u.registration_date,
   t._source_file, t._ingested_at, t._processed_at, t._load_date
-FROM current_transactions t
+FROM {source} t
 LEFT JOIN current_merchants m ON t.merchant_id = m.merchant_id
-LEFT JOIN current_users u ON t.user_id = u.user_id""")
+LEFT JOIN current_users u ON t.user_id = u.user_id"""
+
+
+_stage("transactions_enriched", ("current_transactions", "current_merchants", "current_users"),
+       _enriched("current_transactions"))
 
 _stage("fact_transactions", ("transactions_enriched",), """
 SELECT transaction_id, date_key, transaction_date, user_id, merchant_id, channel_id, channel,
@@ -705,4 +710,38 @@ FROM (SELECT *, lag(risk_level) OVER w AS previous_risk_level,
 WHERE version > 1 AND (risk_level IS DISTINCT FROM previous_risk_level
                        OR status IS DISTINCT FROM previous_status)""")
 
+# Streaming and restartable jobs end in the same tables as the batch stages.
+_stage("stream_current_transactions", ("current_transactions",),
+       "SELECT * FROM current_transactions")
+_stage("stream_quarantine", ("quarantine_records",), "SELECT * FROM quarantine_records")
+_stage("incremental_transaction_ingest", ("raw_transactions",), "SELECT * FROM raw_transactions")
+_stage("stream_enriched_transactions",
+       ("valid_transaction_changes", "current_merchants", "current_users"),
+       _enriched("valid_transaction_changes"))
+
+_WRITTEN = (
+    ("bronze.transactions", "raw_transactions"), ("bronze.merchants", "raw_merchants"),
+    ("bronze.users", "raw_users"),
+    ("bronze.transactions_changes", "transaction_changes"),
+    ("bronze.merchants_changes", "merchant_changes"), ("bronze.users_changes", "user_changes"),
+    ("bronze.transactions_valid_changes", "valid_transaction_changes"),
+    ("bronze.transactions_invalid_changes", "invalid_transaction_changes"),
+    ("bronze.merchants_valid_changes", "valid_merchant_changes"),
+    ("bronze.merchants_invalid_changes", "invalid_merchant_changes"),
+    ("bronze.users_valid_changes", "valid_user_changes"),
+    ("bronze.users_invalid_changes", "invalid_user_changes"),
+    ("silver.transactions", "current_transactions"), ("silver.merchants", "current_merchants"),
+    ("silver.users", "current_users"), ("silver.quarantine", "quarantine_records"),
+    ("gold.transactions_enriched", "transactions_enriched"),
+)
+_TABLE_COUNTS = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {stage}" for name, stage in _WRITTEN)
+for _run in ("medallion_run", "medallion_restart", "medallion_full_refresh"):
+    _stage(_run, tuple(stage for _, stage in _WRITTEN), _TABLE_COUNTS)
+
+_STAR = (("fact_transactions", "fact_transactions"), ("dim_merchant", "dim_merchant"),
+         ("dim_user", "dim_user"), ("dim_channel", "dim_channel"), ("dim_date", "dim_date"))
+_stage("refresh_star_schema", tuple(stage for _, stage in _STAR), "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {stage}" for name, stage in _STAR))
+
 ORACLES = {name: reference_query(name) for name in STAGES}

@@ -115,11 +115,8 @@ def schema_drift_report(spark, folder):
 
 
 def late_transaction_files(spark, folder, max_lag_days: int = 2):
-    return analytics.late_transaction_files(p_landing(spark, folder, P.TRANSACTIONS), max_lag_days)
-
-
-def p_landing(spark, folder, feed):
-    return landing.read_landing(spark, folder, feed.landing_table)
+    rows = landing.read_landing(spark, folder, P.TRANSACTIONS.landing_table)
+    return analytics.late_transaction_files(rows, max_lag_days)
 
 
 def redelivered_transaction_changes(spark, folder):

@@ -15,7 +15,7 @@ from lakeledger.sources import landing as L
 from lakeledger.sources.descriptors import FeedDescriptor
 from lakeledger.sources.tables import AppendTable
 from lakeledger.streaming.medallion import raw_projection
-from lakeledger.streaming.upsert import _StopRun, drop_stream_partitions, run_foreach_batch
+from lakeledger.streaming.upsert import PlannedStop, drop_stream_partitions, run_foreach_batch
 
 
 def ingest_raw(spark: SparkSession, feed: Feed, landing_path: str, raw_table: AppendTable,
@@ -33,7 +33,7 @@ def ingest_raw(spark: SparkSession, feed: Feed, landing_path: str, raw_table: Ap
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if max_batches is not None and done["n"] >= max_batches:
-            raise _StopRun()
+            raise PlannedStop()
         rows = L.spread(batch, by=L.POSITION_COLUMNS[feed.landing_table])
         raw_table.write_batch(raw_projection(feed, rows, descriptor),
                               f"{batch_id:012d}")

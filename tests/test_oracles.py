@@ -22,7 +22,11 @@ def duck_small(small):
     return duck(small)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+# Queries of the library's query module; streaming jobs are checked where they run.
+LIBRARY_QUERIES = sorted(name for name in ORACLES if hasattr(Q, name))
+
+
+@pytest.mark.parametrize("name", LIBRARY_QUERIES)
 def test_query_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name):
     problem = diff(getattr(Q, name)(spark, odd), duck_odd, ORACLES[name], JSON_COLUMNS)
     assert not problem, problem

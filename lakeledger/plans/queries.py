@@ -263,21 +263,40 @@ def flow_failures(spark, folder):
 
 
 # -- data-quality reports --------------------------------------------------
-def processed_tables(p: MedallionPlan) -> dict[str, tuple[str, DataFrame]]:
-    """The ten tables whose lifetime counts make up the processed report."""
-    tables: dict[str, tuple[str, DataFrame]] = {}
-    for f in P.FEEDS.values():
-        tables[f.raw_table] = ("Bronze", p.raw(f))
-    for f in P.FEEDS.values():
-        tables[f.valid_table] = ("Bronze", p.valid(f))
+def processed_counts(p: MedallionPlan, as_of=None) -> DataFrame:
+    """The processed-records report, with one aggregation per feed.
+
+    Every count comes from the feed's validated changes in a single pass:
+    raw rows equal change rows, valid rows are the rows passing every rule,
+    the current table holds exactly one row per accepted key, and the gold
+    table one row per current transaction (its joins match one-row-per-key
+    tables).  Equal to counting the ten tables, without rebuilding each.
+    """
+    parts = []
     for f in P.FEEDS.values():
-        tables[f.current_table] = ("Silver", p.current(f))
-    tables["gold.transactions_enriched"] = ("Gold", p.transactions_enriched)
-    return tables
+        counts = p.validated(f).agg(
+            F.count(F.lit(1)).alias("raw"),
+            F.count_if(F.col("is_valid")).alias("valid"),
+            F.count_distinct(F.when(F.col("is_valid"), F.col(f.key))).alias("current"))
+        rows = [(f.raw_table, "Bronze", "raw"), (f.valid_table, "Bronze", "valid"),
+                (f.current_table, "Silver", "current")]
+        if f is P.TRANSACTIONS:
+            rows.append(("gold.transactions_enriched", "Gold", "current"))
+        entries = F.array(*[F.struct(F.lit(name).alias("flow_name"), F.lit(layer).alias("layer"),
+                                     F.col(c).cast("bigint").alias("n"))
+                            for name, layer, c in rows])
+        parts.append(counts.select(F.explode(entries).alias("r")).select("r.*"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    event_date = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
+    return out.select(event_date.alias("event_date"), "layer", "flow_name",
+                      F.lit(reports.COMPLETED).alias("flow_status"),
+                      F.col("n").alias("input_records"), F.col("n").alias("processed_records"))
 
 
 def processed_records_by_layer(spark, folder, as_of=None):
-    return reports.processed_records_by_layer(processed_tables(plan(spark, folder)), as_of)
+    return processed_counts(plan(spark, folder), as_of)
 
 
 def rejected_records(spark, folder):
@@ -286,16 +305,14 @@ def rejected_records(spark, folder):
 
 def rejection_rate_by_layer(spark, folder, as_of=None):
     p = plan(spark, folder)
-    return reports.rejection_rate_by_layer(
-        reports.processed_records_by_layer(processed_tables(p), as_of),
-        reports.rejected_records(p.quarantine))
+    return reports.rejection_rate_by_layer(processed_counts(p, as_of),
+                                           reports.rejected_records(p.quarantine))
 
 
 def observability_summary(spark, folder, as_of=None):
     p = plan(spark, folder)
-    return reports.observability_summary(
-        reports.processed_records_by_layer(processed_tables(p), as_of),
-        reports.rejected_records(p.quarantine))
+    return reports.observability_summary(processed_counts(p, as_of),
+                                         reports.rejected_records(p.quarantine))
 
 
 def object_counts(spark, folder, as_of=None):

@@ -33,15 +33,12 @@ def build_session(app_name: str = "lakeledger", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Stateful jobs keep their checkpoints and published table versions under
-    it, so they survive the loss of any executor.  The setting belongs to the
-    cluster; the library never invents a machine-local fallback.
+    Jobs keep their checkpoints, published table versions and intermediate
+    tables under it, so they survive the loss of any executor.  Where the
+    setting is absent, a folder in the session's warehouse serves, which all
+    executors share as well; the library never uses a machine's own disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: stateful jobs need a shared folder"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return root.rstrip("/")

@@ -23,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # An open store holds disk space that it doesn't use yet.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 

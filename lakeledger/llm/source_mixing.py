@@ -42,6 +42,7 @@ def source_targets(sizes: Mapping[str | None, int], weights: Mapping[str | None,
         left -= sum(targets[s] for s in full)
         open_ -= full
     return targets
+    return targets
 
 
 def route(sizes: Mapping[Pattern, int], targets: Mapping[str | None, int],

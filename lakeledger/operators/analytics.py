@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeledger.functions.cleaning import parse_date
+from lakeledger.session import stored
 
 APPROVED = "aprobado"
 
@@ -44,13 +45,7 @@ def unmatched_reversals(transactions: DataFrame) -> DataFrame:
             .select("transaction_id", "reference_id", "transaction_date", "amount", "currency"))
 
 
-def _materialize(df: DataFrame, reliable: bool) -> DataFrame:
-    """Store an intermediate result once: a reliable checkpoint in the shared
-    checkpoint folder when one is configured, else the block cache."""
-    return df.checkpoint() if reliable else df.persist()
-
-
-def reversal_chain_roots(transactions: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def reversal_chain_roots(transactions: DataFrame) -> DataFrame:
     """Follow every reversal's reference links to the start of its chain.
 
     A breadth-first walk: each step equi-joins the reversals still walking
@@ -58,24 +53,23 @@ def reversal_chain_roots(transactions: DataFrame, max_steps: int = 10_000) -> Da
     so the work per step is one join of a shrinking frontier against a
     stored table.  Each walker carries the ids it has visited (its own chain
     only) to detect cycles.  The link table and every step's frontier are
-    materialized, so a step never recomputes the layers below it; steps stop
-    when no walker is left.
+    written to the shared work folder, so a step never recomputes the layers
+    below it; steps go on until no walker is left, however long a chain is.
     """
-    reliable = bool(transactions.sparkSession.sparkContext.getCheckpointDir())
-    nodes = _materialize(transactions.select(F.col("transaction_id").alias("_id"),
+    nodes = stored(transactions.select(F.col("transaction_id").alias("_id"),
                                              F.col("reference_id").alias("_next"),
-                                             F.col("is_reverse").alias("_rev")), reliable)
+                                             F.col("is_reverse").alias("_rev")), "chain-links")
     frontier = (nodes.filter(F.col("_rev"))
                 .select(F.col("_id").alias("transaction_id"), F.col("_next").alias("x"),
                         F.lit(1).alias("depth"), F.array(F.col("_id")).alias("path")))
     finished = []
-    for _ in range(max_steps):
+    while True:
         joined = frontier.join(nodes, frontier["x"] == nodes["_id"], "left")
         end = (F.when(F.col("x").isNull() | F.col("_id").isNull(), F.lit("missing"))
                .when(F.array_contains("path", F.col("x")), F.lit("cycle"))
                .when(~F.coalesce(F.col("_rev"), F.lit(False)), F.lit("original")))
-        labelled = _materialize(joined.select("transaction_id", "x", "depth", "path", "_next",
-                                              end.alias("end")), reliable)
+        labelled = stored(joined.select("transaction_id", "x", "depth", "path", "_next",
+                                              end.alias("end")), "chain-step")
         finished.append(labelled.filter(F.col("end").isNotNull())
                         .select("transaction_id", F.col("x").alias("root_id"),
                                 F.col("depth").cast("int").alias("depth"), "end"))

@@ -33,7 +33,7 @@ class AccessPolicy:
 
     privileged_group: str = PRIVILEGED_GROUP
     masks: Mapping[str, object] = field(default_factory=lambda: dict(PERSONAL_DATA_MASKS))
-    row_filter: bool = False
+    row_filter: bool = True
 
     def is_privileged(self, caller_groups: Iterable[str]) -> bool:
         return self.privileged_group in set(caller_groups)

@@ -34,26 +34,16 @@ def _audit(rescued: Column, columns: Sequence[str]) -> list[Column]:
     ]
 
 
-def _in_folder(landing: DataFrame, source_path: str | None) -> DataFrame:
-    """Keep the files under the descriptor's landing folder (pushed to the scan)."""
-    if not source_path:
-        return landing
-    return landing.filter(F.col("source_file").startswith(source_path))
-
-
-def raw_from_delimited_rows(landing: DataFrame, columns: Sequence[str],
-                            source_path: str | None = None) -> DataFrame:
+def raw_from_delimited_rows(landing: DataFrame, columns: Sequence[str]) -> DataFrame:
     """CSV rows already split into fields; ``bad_record`` holds misfit lines."""
     rescued = F.when(
         F.col("bad_record").isNotNull(),
         F.to_json(F.struct(F.col("bad_record").alias("_corrupt_record"))),
     )
-    rows = _in_folder(landing, source_path)
-    return rows.select(*[F.col(c).cast("string") for c in columns], *_audit(rescued, columns))
+    return landing.select(*[F.col(c).cast("string") for c in columns], *_audit(rescued, columns))
 
 
-def raw_from_json_records(landing: DataFrame, columns: Sequence[str],
-                          source_path: str | None = None) -> DataFrame:
+def raw_from_json_records(landing: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One JSON object per row, bound to the feed fields by exact key.
 
     The object is parsed once into a map of variants: a string value gives its
@@ -61,7 +51,7 @@ def raw_from_json_records(landing: DataFrame, columns: Sequence[str],
     cased names included) is rescued with its typed value.
     """
     parsed = F.from_json(F.col("record_json"), "map<string,variant>")
-    rows = _in_folder(landing, source_path).select("*", parsed.alias("_obj"))
+    rows = landing.select("*", parsed.alias("_obj"))
     obj = F.col("_obj")
 
     def field(name: str) -> Column:
@@ -78,23 +68,20 @@ def raw_from_json_records(landing: DataFrame, columns: Sequence[str],
     return bound.select(*columns, *_audit(rescued, columns))
 
 
-def raw_from_text_lines(landing: DataFrame, columns: Sequence[str], delimiter: str = "|",
-                        source_path: str | None = None) -> DataFrame:
+def raw_from_text_lines(landing: DataFrame, columns: Sequence[str], delimiter: str = "|") -> DataFrame:
     """Delimited text lines bound to fields by each file's own header line.
 
     Line 0 of a file names its columns; data lines follow that order.  The
     header of every file is joined back to its data lines on the file name:
     one small row per file, so adaptive execution broadcasts it when small
-    and splits a hot file on the data side when large.  A file without a
-    header line falls back to the feed's column order.
+    and splits a hot file on the data side when large.  Lines whose
+    header is missing have no known order and are rescued whole.
     """
-    rows = _in_folder(landing, source_path)
-    headers = (rows.filter(F.col("line_no") == 0)
+    headers = (landing.filter(F.col("line_no") == 0)
                .groupBy("source_file").agg(F.max("line").alias("_header")))
-    data = rows.filter(F.col("line_no") >= 1).join(headers, "source_file", "left")
+    data = landing.filter(F.col("line_no") >= 1).join(headers, "source_file", "left")
     sep = re.escape(delimiter)
-    default_header = F.lit(delimiter.join(columns))
-    names = F.split(F.coalesce(F.col("_header"), default_header), sep, -1)
+    names = F.split(F.col("_header"), sep, -1)
     fields = F.split(F.col("line"), sep, -1)
     split = data.select("*", names.alias("_names"), fields.alias("_fields"))
 
@@ -103,7 +90,7 @@ def raw_from_text_lines(landing: DataFrame, columns: Sequence[str], delimiter: s
         return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
 
     rescued = F.when(
-        F.size("_fields") != F.size("_names"),
+        F.col("_names").isNull() | (F.size("_fields") != F.size("_names")),
         F.to_json(F.struct(F.col("line").alias("_corrupt_record"),
                            F.size("_names").alias("_expected_fields"),
                            F.size("_fields").alias("_found_fields"))),

@@ -52,28 +52,22 @@ class MedallionPlan:
                 for r in resolve_descriptors(self.descriptors).collect()}
 
     def descriptor(self, feed: Feed) -> FeedDescriptor | None:
-        if not self.use_descriptors:
-            return None
-        if feed.name not in self._resolved:
-            raise LookupError(f"no active feed descriptor for source '{feed.name}'")
-        return self._resolved[feed.name]
+        return self._resolved.get(feed.name) if self.use_descriptors else None
 
     def landing(self, feed: Feed) -> DataFrame:
-        rows = landing.read_landing(self.spark, self.folder, feed.landing_table)
-        return landing.spread(rows, by=landing.POSITION_COLUMNS[feed.landing_table])
+        return landing.read_landing(self.spark, self.folder, feed.landing_table)
 
     # -- bronze -----------------------------------------------------------
     def raw(self, feed: Feed) -> DataFrame:
         def build():
             d = self.descriptor(feed)
-            path = d.source_path if d else None
             rows = self.landing(feed)
             if feed is P.TRANSACTIONS:
-                return raw.raw_from_delimited_rows(rows, feed.columns, path)
+                return raw.raw_from_delimited_rows(rows, feed.columns)
             if feed is P.MERCHANTS:
-                return raw.raw_from_json_records(rows, feed.columns, path)
+                return raw.raw_from_json_records(rows, feed.columns)
             delimiter = (d.delimiter if d and d.delimiter else "|")
-            return raw.raw_from_text_lines(rows, feed.columns, delimiter, path)
+            return raw.raw_from_text_lines(rows, feed.columns, delimiter)
         return self._memo("raw", feed, build)
 
     def changes(self, feed: Feed) -> DataFrame:

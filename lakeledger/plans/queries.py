@@ -207,7 +207,7 @@ def dim_date(spark, folder):
 
 # -- privacy ---------------------------------------------------------------
 def secured_users(spark, folder, caller_groups: Iterable[str] = ANALYST_GROUPS,
-                  row_filter: bool = False,
+                  row_filter: bool = True,
                   privileged_group: str = privacy.PRIVILEGED_GROUP):
     policy = privacy.AccessPolicy(privileged_group=privileged_group, row_filter=row_filter)
     return privacy.secured_view(plan(spark, folder).current(P.USERS), caller_groups, policy)
@@ -219,13 +219,13 @@ def preview_secured_users(spark, folder, n: int = 20, **kwargs):
 
 def masked_dim_user(spark, folder, caller_groups: Iterable[str] = ANALYST_GROUPS,
                     privileged_group: str = privacy.PRIVILEGED_GROUP):
-    policy = privacy.AccessPolicy(privileged_group=privileged_group)
+    policy = privacy.AccessPolicy(privileged_group=privileged_group, row_filter=False)
     return privacy.secured_view(dim_user(spark, folder), caller_groups, policy)
 
 
 def masked_transactions_enriched(spark, folder, caller_groups: Iterable[str] = ANALYST_GROUPS,
                                  privileged_group: str = privacy.PRIVILEGED_GROUP):
-    policy = privacy.AccessPolicy(privileged_group=privileged_group)
+    policy = privacy.AccessPolicy(privileged_group=privileged_group, row_filter=False)
     return privacy.secured_view(transactions_enriched(spark, folder), caller_groups, policy)
 
 

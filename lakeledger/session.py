@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: UTC so that dates derived from
 # landing timestamps do not depend on the machine, AQE for runtime coalescing,
@@ -42,3 +44,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return root.rstrip("/")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared work folder and return what was written."""
+    path = f"{checkpoint_root(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

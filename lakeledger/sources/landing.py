@@ -72,35 +72,6 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMAS[table]).parquet(table_path(folder, table))
 
 
-# Columns that locate a landing row in its file; hashing on them spreads
-# rows evenly, lines of one large file included.
-POSITION_COLUMNS = {
-    "txn_landing": ("source_file", "line_no"),
-    "merchant_landing": ("source_file", "record_no"),
-    "user_landing": ("source_file", "line_no"),
-}
-
-
-def spread(df: DataFrame, min_partitions: int | None = None,
-           by: tuple[str, ...] | None = None) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A landing table stored as one file with one row group is read by a
-    single task, which would then run the whole cleaning path alone.  Such
-    inputs are repartitioned to the default parallelism - hashed on ``by``
-    when given (deterministic on task retries without a sort), round-robin
-    otherwise.  An input that already has enough splits (any large,
-    multi-file landing folder) is left untouched, so no shuffle is added at
-    scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    if by and all(c in df.columns for c in by):
-        return df.repartition(target, *by)
-    return df.repartition(target)
-
-
 def stream_landing(spark: SparkSession, path: str, table: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Incremental read of a landing folder: each run sees only new files."""

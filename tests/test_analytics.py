@@ -91,3 +91,11 @@ def test_top_merchants_ranks(spark, small, k):
         rows.sort(key=lambda r: r.rank)
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= k
         assert all(a.approved_amount >= b.approved_amount for a, b in zip(rows, rows[1:]))
+
+
+def test_long_reversal_chain_returns_every_row(spark):
+    from lakeledger.operators.analytics import reversal_chain_roots
+    rows = [(f"T{i}", f"T{i + 1}", i < 6) for i in range(7)]
+    df = spark.createDataFrame(rows, "transaction_id string, reference_id string, is_reverse boolean")
+    found = {r.transaction_id: (r.root_id, r.depth, r.end) for r in reversal_chain_roots(df).collect()}
+    assert found == {f"T{i}": ("T6", 6 - i, "original") for i in range(6)}

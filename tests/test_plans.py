@@ -19,15 +19,6 @@ def test_cleaning_path_has_no_keyed_shuffle_and_no_python(spark, small):
         assert "Python" not in text and "ArrowEval" not in text
 
 
-def test_spread_leaves_well_split_inputs_alone(spark, small):
-    from lakeledger.sources import landing
-    df = landing.read_landing(spark, small, "txn_landing")
-    assert landing.spread(df, min_partitions=1) is df
-    assert "RoundRobinPartitioning" in plan_text(landing.spread(df, min_partitions=64))
-    hashed = plan_text(landing.spread(df, min_partitions=64, by=("source_file", "line_no")))
-    assert "hashpartitioning(source_file" in hashed
-
-
 def test_validation_is_not_pushed_into_the_scan(spark, small):
     text = plan_text(MedallionPlan(spark, small).valid(P.TRANSACTIONS))
     scan_line = [line for line in text.split("\n") if "FileScan" in line][0]
@@ -39,8 +30,7 @@ def test_gold_has_no_python_evaluation(spark, small):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_landing_scan_is_pruned_and_filtered(spark, small):
+def test_landing_scan_is_pruned(spark, small):
     df = Q.raw_transactions(spark, small).select("transaction_id")
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "StartsWith(source_file" in text
     assert "amount" not in text.split("ReadSchema:")[1].split("\n")[0]

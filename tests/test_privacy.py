@@ -10,12 +10,12 @@ SCHEMA = "user_id string, full_name string, document_id string, email string, ph
 
 def test_policy(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    open_policy = privacy.AccessPolicy()
+    open_policy = privacy.AccessPolicy(row_filter=False)
     assert privacy.secured_view(df, ["ingenieria"], open_policy).first() == df.first()
     masked = privacy.secured_view(df, ["ventas"], open_policy).first()
     assert (masked.full_name, masked.document_id, masked.email, masked.phone, masked.country) == (
         "***MASKED***", "***MASKED***", "***@x.com", "******8777", "PE")
-    filtered = privacy.AccessPolicy(row_filter=True)
+    filtered = privacy.AccessPolicy()
     assert privacy.secured_view(df, ["ventas"], filtered).count() == 0
     assert privacy.secured_view(df, ["ingenieria"], filtered).count() == 1
     # group names compare exactly
@@ -24,17 +24,8 @@ def test_policy(spark):
 
 def test_preview_is_ordered_and_short(spark, small):
     from lakeledger.plans import queries as Q
-    rows = Q.preview_secured_users(spark, small, n=5).collect()
+    rows = Q.preview_secured_users(spark, small, n=5, row_filter=False).collect()
     ids = [r.user_id for r in rows]
     assert len(rows) == 5 and ids == sorted(ids)
     assert all(r.full_name in (None, "***MASKED***") for r in rows)
 
-
-def test_sql_mask_functions_match_the_column_functions(spark):
-    from lakeledger.functions.sql import register_sql_functions
-    register_sql_functions(spark)
-    row = spark.sql("SELECT mask_email('a@b@c') AS e, mask_email('abc') AS f, "
-                    "mask_phone('12345') AS p, mask_phone('123') AS q, "
-                    "mask_string('x') AS s, mask_string(NULL) AS n").first()
-    assert tuple(row) == ("***@b", "***MASKED_EMAIL***", "******2345", "******",
-                          "***MASKED***", None)

@@ -57,3 +57,13 @@ def test_every_landing_row_reaches_the_raw_table(spark, odd):
     p = MedallionPlan(spark, odd)
     assert p.raw(P.TRANSACTIONS).count() == landing.read_landing(spark, odd, "txn_landing").count()
     assert p.raw(P.MERCHANTS).count() == landing.read_landing(spark, odd, "merchant_landing").count()
+
+
+def test_lines_without_a_header_are_rescued_whole(spark):
+    from datetime import datetime
+
+    from lakeledger.operators.raw import raw_from_text_lines
+    rows = [("elsewhere/u.txt", 1, datetime(2026, 1, 2), "VIP|USR-000001")]
+    df = spark.createDataFrame(rows, "source_file string, line_no int, landed_at timestamp, line string")
+    row = raw_from_text_lines(df, ["user_id", "segment"]).first()
+    assert row.user_id is None and row.segment is None and "VIP|USR-000001" in row._rescued_data

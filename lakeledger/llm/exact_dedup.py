@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm.storage import new_folder, placed, stored, write_new
+from lakeledger.llm.storage import anchored, new_folder, packed, placed, stored, write_new
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 STATE_SETTINGS = {
@@ -109,6 +109,6 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text another row keeps; all columns stay."""
-    rows = placed(docs)
+    docs = anchored(docs)
     copies = find_copies(docs).filter("NOT kept").select("place")
-    return rows.join(copies, "place", "left_anti").select(*docs.columns)
+    return packed(docs).join(copies, "place", "left_anti").select("body.*")

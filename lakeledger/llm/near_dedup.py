@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeledger.llm.components import connected_components
-from lakeledger.llm.storage import placed, stored
+from lakeledger.llm.storage import anchored, packed, placed, stored
 
 MIX = (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53), np.uint64(33))
 
@@ -231,5 +231,6 @@ def find_near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFr
 
 def drop_near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """``docs`` with one document of each component; all columns stay."""
+    docs = anchored(docs)
     copies = find_near_copies(docs, like).filter("NOT stays").select("place")
-    return placed(docs).join(copies, "place", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    return packed(docs).join(copies, "place", "left_anti").select("body.*")

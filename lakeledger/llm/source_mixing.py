@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeledger.llm.storage import placed, stored
+from lakeledger.llm.storage import anchored, packed, placed, stored
 
 Pattern = tuple[str | None, ...]
 # Documents are ordered by a random slice, and by random number within one.
@@ -42,7 +42,6 @@ def source_targets(sizes: Mapping[str | None, int], weights: Mapping[str | None,
         left -= sum(targets[s] for s in full)
         open_ -= full
     return targets
-    return targets
 
 
 def route(sizes: Mapping[Pattern, int], targets: Mapping[str | None, int],
@@ -139,11 +138,13 @@ def mix(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: Fraction = F
                     (F.col("passes") * F.col("size") + extra).cast("long").alias("taken")))
 
 
-def take(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents of a mix: each row as often as its taken words make it whole."""
+def take(docs: DataFrame, **options) -> DataFrame:
+    """The documents of a mix: each row as often as its taken words make it whole.
+
+    ``options`` are those of ``mix``; all columns stay.
+    """
+    docs = anchored(docs)
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0)
-    repeats = mixed.select("place", times.cast("int").alias("times")).filter("times > 0")
-    columns = [f"`{c}`" for c in docs.columns]
-    repeated = placed(docs).join(repeats.withColumnRenamed("times", "_times"), "place")
-    return (repeated.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*columns))
+    repeats = mix(docs, **options).select("place", times.cast("int").alias("times")).filter("times > 0")
+    return (packed(docs).join(repeats, "place")
+            .select("body", F.explode(F.sequence(F.lit(1), "times"))).select("body.*"))

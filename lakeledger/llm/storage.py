@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.session import checkpoint_root
@@ -35,16 +35,36 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(write_new(df, label))
 
 
-def placed(df: DataFrame) -> DataFrame:
-    """``df`` with a column ``place``: the file and row number that hold each row.
+def _place(df: DataFrame) -> Column:
+    file = df.metadataColumn("_metadata")
+    return F.struct(file["file_path"].alias("file"), file["row_index"].alias("row")).alias("place")
+
 
-    It tells repeated rows apart and is the same at every read.  A frame that
-    isn't a plain scan of files is written to the shared folder first.
+def anchored(df: DataFrame) -> DataFrame:
+    """A frame with the rows of ``df`` whose places are the same at every read.
+
+    That is ``df`` itself if it scans files, else a copy in the shared folder.
+    Rows that an explode or a join has repeated since the scan share a place:
+    pass such a frame through ``stored`` first.
     """
-    place = F.struct(F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.row_index").alias("row")).alias("place")
-    columns = [f"`{c}`" for c in df.columns if c != "place"]
     try:
-        return df.select(*columns, place)
+        df.select(_place(df))
+        return df
     except AnalysisException:
-        return stored(df, "input").select(*columns, place)
+        return stored(df, "input")
+
+
+def placed(df: DataFrame) -> DataFrame:
+    """``df`` with a column ``place``: the file and row number that hold each row.
+
+    It tells repeated rows apart.  To match rows of two frames by place, make
+    both from one ``anchored`` frame.
+    """
+    df = anchored(df)
+    return df.select(*[f"`{c}`" for c in df.columns if c.lower() != "place"], _place(df))
+
+
+def packed(df: DataFrame) -> DataFrame:
+    """The place of each row of an ``anchored`` frame, and all its columns as the
+    struct ``body``, so that no column's name can clash."""
+    return df.select(_place(df), F.struct("*").alias("body"))

@@ -88,6 +88,9 @@ def test_mix_reaches_targets(spark):
     for source in ("s", None):
         own = [r for r in mixed if r.sources == [source]]
         assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+    whole = source_mixing.take(docs.withColumn("place", F.lit("mine")))
+    assert whole.columns == [*docs.columns, "place"]
+    assert abs(whole.selectExpr("sum(doc_id % 7)").first()[0] - sum(r.taken for r in mixed)) <= 12
     assert source_mixing.mix(docs.limit(0)).count() == 0
 
 
@@ -134,6 +137,8 @@ def test_near_dedup_matches_brute_force(spark):
     found = near_dedup.find_near_copies(frame(spark, texts), like).collect()
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
     assert all(r.stays == (r.doc_id == r.component_id) for r in found)
+    kept = near_dedup.drop_near_copies(frame(spark, texts), like).collect()
+    assert {r.doc_id for r in kept} == set(group) and {r.place for r in kept} == {"mine"}
 
 
 def test_archive_round_trip(spark):

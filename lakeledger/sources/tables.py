@@ -143,6 +143,9 @@ class BucketedTable:
     the whole table.  Readers follow the newest committed manifest, so they
     never see a partial version.  The manifest has one row per bucket and is
     read on the driver (bounded by the bucket count).
+
+    The manifest also keeps the number of buckets that the keys were dealt
+    over.  ``buckets`` sets it for a new table; later versions keep the stored one.
     """
 
     BUCKET = "bucket"
@@ -156,7 +159,13 @@ class BucketedTable:
 
     def _manifests(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.path}/manifest", T.StructType([
-            T.StructField(self.BUCKET, T.IntegerType()), T.StructField("version", T.LongType())]))
+            T.StructField(self.BUCKET, T.IntegerType()), T.StructField("version", T.LongType()),
+            T.StructField("buckets", T.IntegerType())]))
+
+    def bucket_count(self, version: int | None) -> int:
+        """The number of buckets that the keys of ``version`` are dealt over."""
+        stored = None if version is None else self._manifests().read(version).first()
+        return stored["buckets"] if stored and stored["buckets"] else self.buckets
 
     def data_path(self, version: int) -> str:
         return f"{self.path}/data/version={version:012d}"
@@ -186,7 +195,7 @@ class BucketedTable:
         return self.read_buckets(self.manifest(version))
 
     def publish_buckets(self, rows: DataFrame, version: int, previous: dict[int, int],
-                        touched: list[int]) -> None:
+                        touched: list[int], buckets: int) -> None:
         """Write the rows of the touched buckets (column ``bucket``) as ``version``.
 
         The rows are clustered by bucket first, so each bucket is one file.
@@ -194,6 +203,6 @@ class BucketedTable:
         (rows.repartition(self.BUCKET).write.mode("overwrite").partitionBy(self.BUCKET)
          .parquet(self.data_path(version)))
         entries = {**previous, **{b: version for b in touched}}
-        manifest = self.spark.createDataFrame(sorted(entries.items()),
-                                              f"{self.BUCKET} int, version long")
+        manifest = self.spark.createDataFrame([(b, v, buckets) for b, v in sorted(entries.items())],
+                                              f"{self.BUCKET} int, version long, buckets int")
         self._manifests().publish(manifest.coalesce(1), version)

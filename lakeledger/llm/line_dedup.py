@@ -34,6 +34,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     keyed = stored(keyed, "line-keys")
     common = (keyed.groupBy("digest").agg(F.count_distinct("place").alias("documents"))
               .filter(F.col("documents") >= min_documents).select("digest"))
+    # Stored, so that the join below can split the rows of a very common line.
+    common = stored(common, "common-lines")
     dropped = (keyed.join(common, "digest").groupBy("place")
                .agg(F.collect_list("position").alias("dropped")))
     whole = F.sequence(F.lit(0), F.size("lines") - 1)

@@ -2,7 +2,7 @@
 
 All aggregations group on business keys and combine partially on the map
 side, so a hot merchant or user (a tenth of all rows in the sample feeds) is
-reduced before the shuffle.  Approximate operators (HyperLogLog++ distinct
+reduced before the shuffle.  Approximate operators (HyperLogLog distinct
 counts, Greenwald-Khanna percentiles) keep per-group state bounded however
 large a group grows.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeledger.functions.cleaning import parse_date
-from lakeledger.session import stored
 
 APPROVED = "aprobado"
 
@@ -45,46 +44,6 @@ def unmatched_reversals(transactions: DataFrame) -> DataFrame:
             .select("transaction_id", "reference_id", "transaction_date", "amount", "currency"))
 
 
-def reversal_chain_roots(transactions: DataFrame) -> DataFrame:
-    """Follow every reversal's reference links to the start of its chain.
-
-    A breadth-first walk: each step equi-joins the reversals still walking
-    with the link table (id, reference, is_reverse) on the next reference,
-    so the work per step is one join of a shrinking frontier against a
-    stored table.  Each walker carries the ids it has visited (its own chain
-    only) to detect cycles.  The link table and every step's frontier are
-    written to the shared work folder, so a step never recomputes the layers
-    below it; steps go on until no walker is left, however long a chain is.
-    """
-    nodes = stored(transactions.select(F.col("transaction_id").alias("_id"),
-                                             F.col("reference_id").alias("_next"),
-                                             F.col("is_reverse").alias("_rev")), "chain-links")
-    frontier = (nodes.filter(F.col("_rev"))
-                .select(F.col("_id").alias("transaction_id"), F.col("_next").alias("x"),
-                        F.lit(1).alias("depth"), F.array(F.col("_id")).alias("path")))
-    finished = []
-    while True:
-        joined = frontier.join(nodes, frontier["x"] == nodes["_id"], "left")
-        end = (F.when(F.col("x").isNull() | F.col("_id").isNull(), F.lit("missing"))
-               .when(F.array_contains("path", F.col("x")), F.lit("cycle"))
-               .when(~F.coalesce(F.col("_rev"), F.lit(False)), F.lit("original")))
-        labelled = stored(joined.select("transaction_id", "x", "depth", "path", "_next",
-                                              end.alias("end")), "chain-step")
-        finished.append(labelled.filter(F.col("end").isNotNull())
-                        .select("transaction_id", F.col("x").alias("root_id"),
-                                F.col("depth").cast("int").alias("depth"), "end"))
-        frontier = (labelled.filter(F.col("end").isNull())
-                    .select("transaction_id", F.col("_next").alias("x"),
-                            (F.col("depth") + 1).alias("depth"),
-                            F.concat("path", F.array("x")).alias("path")))
-        if frontier.isEmpty():
-            break
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def user_activity_summary(enriched: DataFrame) -> DataFrame:
     return (enriched.filter(F.col("user_id").isNotNull()).groupBy("user_id")
             .agg(F.min("transaction_date").alias("first_date"),
@@ -97,10 +56,14 @@ def user_activity_summary(enriched: DataFrame) -> DataFrame:
 
 
 def approx_distinct_users_by_merchant_month(enriched: DataFrame,
-                                            relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per merchant and month."""
+                                            log_size: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct users per merchant and month.
+
+    The sketch of a small group stays small and is exact; it grows to at most
+    2 ** ``log_size`` registers, which gives an error of about 1.6 % for 12.
+    """
     return (enriched.groupBy("merchant_id", "year", "month")
-            .agg(F.approx_count_distinct("user_id", rsd=relative_sd).cast("bigint")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).cast("bigint")
                  .alias("users_estimate"),
                  F.count(F.lit(1)).alias("transactions")))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger import payments as P
-from lakeledger.operators import analytics, cdc, monitoring, privacy, reports
+from lakeledger.operators import analytics, cdc, chains, monitoring, privacy, reports
 from lakeledger.plans.medallion import MedallionPlan
 from lakeledger.sources import landing
 from lakeledger.sources.descriptors import resolve_descriptors
@@ -177,7 +177,7 @@ def unmatched_reversals(spark, folder):
 
 
 def reversal_chain_roots(spark, folder):
-    return analytics.reversal_chain_roots(plan(spark, folder).current(P.TRANSACTIONS))
+    return chains.reversal_chain_roots(plan(spark, folder).current(P.TRANSACTIONS))
 
 
 # -- gold and star schema --------------------------------------------------

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from lakeledger.operators import analytics
+from lakeledger.operators import analytics, chains
 from lakeledger.plans import queries as Q
 
 SCHEMA = "transaction_id string, reference_id string, is_reverse boolean"
@@ -40,7 +40,7 @@ def test_chain_roots_on_made_up_chains(spark):
             ("m2", None, True)]
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.transaction_id: (r.root_id, r.depth, r.end)
-           for r in analytics.reversal_chain_roots(df).collect()}
+           for r in chains.reversal_chain_roots(df).collect()}
     assert got == walk(rows)
     assert got["r3"] == ("o1", 3, "original") and got["c1"] == ("c1", 2, "cycle")
 
@@ -93,9 +93,14 @@ def test_top_merchants_ranks(spark, small, k):
         assert all(a.approved_amount >= b.approved_amount for a, b in zip(rows, rows[1:]))
 
 
-def test_long_reversal_chain_returns_every_row(spark):
-    from lakeledger.operators.analytics import reversal_chain_roots
-    rows = [(f"T{i}", f"T{i + 1}", i < 6) for i in range(7)]
-    df = spark.createDataFrame(rows, "transaction_id string, reference_id string, is_reverse boolean")
-    found = {r.transaction_id: (r.root_id, r.depth, r.end) for r in reversal_chain_roots(df).collect()}
-    assert found == {f"T{i}": ("T6", 6 - i, "original") for i in range(6)}
+def test_long_chains_and_long_cycles_return_every_row(spark):
+    links = (spark.range(20_000).selectExpr("concat('T', id) transaction_id",
+                                            "concat('T', id + 1) reference_id", "true is_reverse")
+             .union(spark.createDataFrame([("T20000", None, False)], SCHEMA))
+             .union(spark.createDataFrame([(f"C{i}", f"C{i + 1 if i < 49 else 20}", True)
+                                           for i in range(50)], SCHEMA)))
+    found = {r.transaction_id: (r.root_id, r.depth, r.end)
+             for r in chains.reversal_chain_roots(links).collect()}
+    expected = {f"T{i}": ("T20000", 20_000 - i, "original") for i in range(20_000)}
+    expected |= {f"C{i}": (f"C{max(i, 20)}", max(20 - i, 0) + 30, "cycle") for i in range(50)}
+    assert found == expected

@@ -15,6 +15,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.operators.quarantine import REASON_SEPARATOR
+from lakeledger.payments import TRANSACTIONS, Feed
+
+GOLD_TABLE = "gold.transactions_enriched"
 COMPLETED = "COMPLETED"
 SILVER = "Silver"
 
@@ -52,55 +56,97 @@ def rejected_records(quarantine: DataFrame) -> DataFrame:
                     "target_table", "rejection_reason", "rejected_records"))
 
 
-def _processed_sums(processed: DataFrame) -> DataFrame:
-    return (processed.groupBy("event_date", "layer")
-            .agg(F.sum("processed_records").cast("bigint").alias("processed_records")))
-
+def feed_report_rows(feed: Feed, validated: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Processed and rejected counts of one feed from one pass over its changes.
 
-def _rejected_sums(rejected: DataFrame) -> DataFrame:
-    return (rejected.groupBy("event_date", "layer")
-            .agg(F.sum("rejected_records").cast("bigint").alias("rejected_records")))
+    Rows with a ``flow_name`` count what a table holds: the raw table all rows,
+    the table of valid changes the rows that pass every rule, the current table
+    one row per accepted key, and the enriched table one per transaction.  Rows
+    with a ``source_name`` count the rejected changes per load date and reason.
+    """
+    ok = F.col("is_valid")
+    counts = (validated.groupBy("is_valid", F.when(ok, F.col(feed.key)).alias("key"),
+                                F.when(~ok, F.col("_load_date")).alias("load_date"),
+                                F.when(~ok, F.array_join("quality_errors", REASON_SEPARATOR)).alias("reason"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("is_valid", "load_date", "reason")
+              .agg(F.sum("n").alias("n"), F.count("key").alias("keys")))
+    nothing = validated.sparkSession.range(1).select(F.lit(True).alias("is_valid"), F.lit(0).alias("n"),
+                                                     F.lit(0).alias("keys"))
+    tables = [("Bronze", feed.raw_table, F.col("n")),
+              ("Bronze", feed.valid_table, F.when(ok, F.col("n")).otherwise(0)),
+              (SILVER, feed.current_table, F.col("keys"))]
+    if feed is TRANSACTIONS:
+        tables.append(("Gold", GOLD_TABLE, F.col("keys")))
+
+    def entry(date, layer, flow, source, target, reason, processed, rejected) -> Column:
+        values = {"event_date": date, "layer": F.lit(layer), "flow_name": flow, "source_name": source,
+                  "target_table": target, "rejection_reason": reason}
+        return F.struct(*[v.cast("date" if k == "event_date" else "string").alias(k)
+                          for k, v in values.items()],
+                        processed.cast("bigint").alias("processed_records"),
+                        rejected.cast("bigint").alias("rejected_records"))
+
+    none = F.lit(None)
+    held = [entry(_as_of(as_of), layer, F.lit(name), none, none, none, n, F.lit(0))
+            for layer, name, n in tables]
+    refused = entry(F.col("load_date"), SILVER, none, F.lit(feed.name), F.lit(feed.current_table),
+                    F.col("reason"), F.lit(0), F.col("n"))
+    rows = counts.unionByName(nothing, allowMissingColumns=True).select(
+        F.explode(F.when(ok, F.array(*held)).otherwise(F.array(*held, refused))).alias("r"))
+    return (rows.select("r.*")
+            .groupBy("event_date", "layer", "flow_name", "source_name", "target_table", "rejection_reason")
+            .agg(F.sum("processed_records").alias("processed_records"),
+                 F.sum("rejected_records").alias("rejected_records")))
+
+
+def processed_rows(report_rows: DataFrame) -> DataFrame:
+    """The processed-records report, one row per table, out of the combined rows."""
+    n = F.col("processed_records")
+    return (report_rows.filter(F.col("flow_name").isNotNull())
+            .select("event_date", "layer", "flow_name", F.lit(COMPLETED).alias("flow_status"),
+                    n.alias("input_records"), n.alias("processed_records")))
+
+
+def combined(processed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Stored processed and rejected reports as one set of combined rows."""
+    return processed.unionByName(rejected, allowMissingColumns=True)
+
+
+def _sum(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+
+
+def rejection_rate_by_layer(report_rows: DataFrame) -> DataFrame:
+    """Processed and rejected records per date and layer; a missing side is 0."""
+    rejected, processed = F.col("rejected_records"), F.col("processed_records")
+    rate = F.when(processed == 0, F.lit(0.0)).otherwise(
+        rejected.cast("double") / processed.cast("double"))
+    return (report_rows.groupBy("event_date", "layer")
+            .agg(_sum("processed_records"), _sum("rejected_records"))
+            .withColumn("rejection_rate", rate))
 
 
-def _rate(rejected: Column, processed: Column) -> Column:
-    return F.when(processed == 0, F.lit(0.0)).otherwise(
-        rejected.cast("double") / processed.cast("double"))
+def observability_summary(report_rows: DataFrame) -> DataFrame:
+    """Processed sums and rejected sums stacked, without merging equal dates and layers."""
+    return (report_rows.groupBy("event_date", "layer", F.col("flow_name").isNull().alias("_refused"))
+            .agg(_sum("processed_records"), _sum("rejected_records"))
+            .select("event_date", "layer", "processed_records", "rejected_records",
+                    F.lit(0.0).alias("rejection_rate")))
 
 
-def rejection_rate_by_layer(processed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Processed vs rejected per (date, layer), full outer match, zero filled."""
-    p = _processed_sums(processed)
-    r = _rejected_sums(rejected)
-    joined = p.join(r, ["event_date", "layer"], "full_outer")
-    proc = F.coalesce("processed_records", F.lit(0)).cast("bigint")
-    rej = F.coalesce("rejected_records", F.lit(0)).cast("bigint")
-    return joined.select("event_date", "layer", proc.alias("processed_records"),
-                         rej.alias("rejected_records"), _rate(rej, proc).alias("rejection_rate"))
-
-
-def observability_summary(processed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Processed sums, then rejected sums, stacked without merging equal keys."""
-    p = _processed_sums(processed).select(
-        "event_date", "layer", "processed_records",
-        F.lit(0).cast("bigint").alias("rejected_records"), F.lit(0.0).alias("rejection_rate"))
-    r = _rejected_sums(rejected).select(
-        "event_date", "layer", F.lit(0).cast("bigint").alias("processed_records"),
-        "rejected_records", F.lit(0.0).alias("rejection_rate"))
-    return p.unionByName(r)
-
-
-def object_counts(views: Mapping[str, DataFrame]) -> DataFrame:
-    """(object_name, total) row counts of the monitoring views."""
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("total"))
-             .select(F.lit(name).alias("object_name"), "total") for name, df in views.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def object_counts(report_rows: DataFrame) -> DataFrame:
+    """(object_name, total) row counts of the three monitoring views."""
+    totals = report_rows.agg(
+        F.count("flow_name").alias("v_processed_records_by_layer"),
+        F.count_if(F.col("flow_name").isNull()).alias("v_rejected_records"),
+        F.count_distinct(F.struct("event_date", "layer")).alias("v_rejection_rate_by_layer"))
+    return totals.unpivot([], totals.columns, "object_name", "total")
 
 
 def processed_by_layer(processed: DataFrame) -> DataFrame:
-    return _processed_sums(processed)
+    return (processed.groupBy("event_date", "layer")
+            .agg(F.sum("processed_records").cast("bigint").alias("processed_records")))
 
 
 def rejected_by_source(rejected: DataFrame) -> DataFrame:
@@ -135,20 +181,36 @@ def total_processed(processed: DataFrame) -> DataFrame:
     return processed.agg(F.sum("processed_records").cast("bigint").alias("total_processed"))
 
 
-def filtered_layer_report(by_layer: DataFrame, date_from: dt.date | str, date_to: dt.date | str,
+def filtered_layer_report(by_layer: DataFrame, date_from: dt.date | str | None,
+                          date_to: dt.date | str | None,
                           layers: Iterable[str]) -> DataFrame:
-    """Dashboard filter: a date range (inclusive) and a set of layers."""
+    """Dashboard filter: a date range (inclusive; today where unset) and a set of layers."""
     layers = list(layers)
     if not layers:
         raise ValueError("layers must name at least one layer")
-    lo = F.lit(str(date_from)).cast("date")
-    hi = F.lit(str(date_to)).cast("date")
-    return by_layer.filter(F.col("event_date").between(lo, hi) & F.col("layer").isin(layers))
+    return by_layer.filter(F.col("event_date").between(_as_of(date_from), _as_of(date_to))
+                           & F.col("layer").isin(layers))
 
 
-def filter_value_counts(by_layer: DataFrame, column: str) -> DataFrame:
-    """Matching-row counts per value of a filter column (the filter's pick list)."""
-    return by_layer.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+def report_filter_values(processed: DataFrame, date_from: dt.date | str | None = None,
+                         date_to: dt.date | str | None = None,
+                         layers: Iterable[str] | None = None) -> DataFrame:
+    """Pick lists of the date and layer filters with the report rows behind each value.
+
+    A row counts for a value when it passes the other filter, so a filter never
+    hides its own values; a value without matching rows stays, with 0.
+    """
+    in_range = F.lit(True)
+    if date_from is not None:
+        in_range = in_range & (F.col("event_date") >= F.lit(str(date_from)).cast("date"))
+    if date_to is not None:
+        in_range = in_range & (F.col("event_date") <= F.lit(str(date_to)).cast("date"))
+    in_layers = F.lit(True) if layers is None else F.col("layer").isin(list(layers))
+    values = F.array(*[F.struct(F.lit(name).alias("filter_name"),
+                                F.col(name).cast("string").alias("filter_value"), other.alias("matches"))
+                       for name, other in (("event_date", in_layers), ("layer", in_range))])
+    return (processed.select(F.explode(values).alias("v")).select("v.*")
+            .groupBy("filter_name", "filter_value").agg(F.count_if("matches").alias("matching_rows")))
 
 
 def rejected_report(rejected: DataFrame) -> DataFrame:

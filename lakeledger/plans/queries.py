@@ -9,15 +9,16 @@ tables with :class:`MedallionPlan`; report parameters have keyword defaults.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger import payments as P
-from lakeledger.operators import analytics, cdc, chains, monitoring, privacy, reports
+from lakeledger.operators import accounts, analytics, cdc, chains, monitoring, privacy, reports, star
 from lakeledger.plans.medallion import MedallionPlan
+from lakeledger.session import checkpoint_root, stored
 from lakeledger.sources import landing
 from lakeledger.sources.descriptors import resolve_descriptors
 
@@ -155,10 +156,9 @@ def current_state_change_feed(spark, folder, t0: str | None = None, t1: str | No
     p = plan(spark, folder)
     valid = p.valid(P.TRANSACTIONS)
     if t1 is None:
-        t1 = valid.agg(F.max("_ingested_at")).first()[0]
-    if t0 is None:
-        t0 = t1 - dt.timedelta(days=30)
-    t0c, t1c = F.lit(t0).cast("timestamp"), F.lit(t1).cast("timestamp")
+        t1 = p.landing(P.TRANSACTIONS).agg(F.max("landed_at").cast("timestamp")).first()[0]
+    t1c = F.lit(t1).cast("timestamp")
+    t0c = t1c - F.expr("interval 30 days") if t0 is None else F.lit(t0).cast("timestamp")
 
     def state_until(t):
         return cdc.current_state(valid.filter(F.col("_ingested_at") <= t), "transaction_id",
@@ -263,40 +263,15 @@ def flow_failures(spark, folder):
 
 
 # -- data-quality reports --------------------------------------------------
-def processed_counts(p: MedallionPlan, as_of=None) -> DataFrame:
-    """The processed-records report, with one aggregation per feed.
-
-    Every count comes from the feed's validated changes in a single pass:
-    raw rows equal change rows, valid rows are the rows passing every rule,
-    the current table holds exactly one row per accepted key, and the gold
-    table one row per current transaction (its joins match one-row-per-key
-    tables).  Equal to counting the ten tables, without rebuilding each.
-    """
-    parts = []
-    for f in P.FEEDS.values():
-        counts = p.validated(f).agg(
-            F.count(F.lit(1)).alias("raw"),
-            F.count_if(F.col("is_valid")).alias("valid"),
-            F.count_distinct(F.when(F.col("is_valid"), F.col(f.key))).alias("current"))
-        rows = [(f.raw_table, "Bronze", "raw"), (f.valid_table, "Bronze", "valid"),
-                (f.current_table, "Silver", "current")]
-        if f is P.TRANSACTIONS:
-            rows.append(("gold.transactions_enriched", "Gold", "current"))
-        entries = F.array(*[F.struct(F.lit(name).alias("flow_name"), F.lit(layer).alias("layer"),
-                                     F.col(c).cast("bigint").alias("n"))
-                            for name, layer, c in rows])
-        parts.append(counts.select(F.explode(entries).alias("r")).select("r.*"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    event_date = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
-    return out.select(event_date.alias("event_date"), "layer", "flow_name",
-                      F.lit(reports.COMPLETED).alias("flow_status"),
-                      F.col("n").alias("input_records"), F.col("n").alias("processed_records"))
+def _report_rows(spark, folder, as_of=None) -> DataFrame:
+    """Processed and rejected counts of all feeds, each landing table cleaned once."""
+    p = plan(spark, folder)
+    parts = [reports.feed_report_rows(f, p.validated(f), as_of) for f in P.FEEDS.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def processed_records_by_layer(spark, folder, as_of=None):
-    return processed_counts(plan(spark, folder), as_of)
+    return reports.processed_rows(_report_rows(spark, folder, as_of))
 
 
 def rejected_records(spark, folder):
@@ -304,23 +279,20 @@ def rejected_records(spark, folder):
 
 
 def rejection_rate_by_layer(spark, folder, as_of=None):
-    p = plan(spark, folder)
-    return reports.rejection_rate_by_layer(processed_counts(p, as_of),
-                                           reports.rejected_records(p.quarantine))
+    return reports.rejection_rate_by_layer(_report_rows(spark, folder, as_of))
 
 
 def observability_summary(spark, folder, as_of=None):
-    p = plan(spark, folder)
-    return reports.observability_summary(processed_counts(p, as_of),
-                                         reports.rejected_records(p.quarantine))
+    return reports.observability_summary(_report_rows(spark, folder, as_of))
 
 
 def object_counts(spark, folder, as_of=None):
-    return reports.object_counts({
-        "v_processed_records_by_layer": processed_records_by_layer(spark, folder, as_of),
-        "v_rejected_records": rejected_records(spark, folder),
-        "v_rejection_rate_by_layer": rejection_rate_by_layer(spark, folder, as_of),
-    })
+    return reports.object_counts(_report_rows(spark, folder, as_of))
+
+
+def report_filter_values(spark, folder, as_of=None, date_from=None, date_to=None, layers=None):
+    return reports.report_filter_values(processed_records_by_layer(spark, folder, as_of),
+                                        date_from, date_to, layers)
 
 
 def processed_by_layer(spark, folder, as_of=None):
@@ -354,9 +326,8 @@ def total_processed(spark, folder, as_of=None):
 def filtered_layer_report(spark, folder, as_of=None, date_from=None, date_to=None,
                           layers: Iterable[str] = ("Bronze", "Silver", "Gold")):
     """Processed records in a date range and set of layers (default: today, all)."""
-    today = dt.date.today() if as_of is None else as_of
     return reports.filtered_layer_report(processed_by_layer(spark, folder, as_of),
-                                         date_from or today, date_to or today, layers)
+                                         date_from or as_of, date_to or as_of, layers)
 
 
 def rejected_report(spark, folder):
@@ -409,6 +380,33 @@ def risk_score_distribution(spark, folder):
     return analytics.risk_score_distribution(transactions_enriched(spark, folder))
 
 
+def currency_daily_approval_rate(spark, folder):
+    return accounts.currency_daily_approval_rate(fact_transactions(spark, folder))
+
+
+def user_contact_quality(spark, folder):
+    return accounts.user_contact_quality(current_users(spark, folder))
+
+
+def merchant_settlement_ledger(spark, folder):
+    return accounts.merchant_settlement_ledger(current_transactions(spark, folder))
+
+
+def month_close_restatement(spark, folder, close_day: int = 5):
+    p = plan(spark, folder)
+    return accounts.month_close_restatement(p.valid(P.TRANSACTIONS), p.current(P.TRANSACTIONS), close_day)
+
+
+def point_in_time_risk(spark, folder):
+    p = plan(spark, folder)
+    return accounts.point_in_time_risk(p.transactions_enriched, p.valid(P.MERCHANTS), p.valid(P.USERS))
+
+
+def star_sales_cube(spark, folder):
+    """The cube over the star tables, all built from one stored enriched table."""
+    enriched = stored(transactions_enriched(spark, folder), "enriched")
+    tables = ("fact_transactions", "dim_date", "dim_merchant", "dim_user", "dim_channel")
+    return accounts.star_sales_cube(*[star.STAR_TABLES[name](enriched) for name in tables])
 
 
 # -- publication -------------------------------------------------------------
@@ -421,7 +419,6 @@ def refresh_star_schema(spark, folder, warehouse: str | None = None):
     import uuid
 
     from lakeledger.plans.publish import refresh_star_schema as publish
-    from lakeledger.session import checkpoint_root
     target = warehouse or f"{checkpoint_root(spark)}/star-schema-{uuid.uuid4().hex}"
     return publish(spark, transactions_enriched(spark, folder), target)
 

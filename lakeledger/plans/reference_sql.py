@@ -710,6 +710,86 @@ FROM (SELECT *, lag(risk_level) OVER w AS previous_risk_level,
 WHERE version > 1 AND (risk_level IS DISTINCT FROM previous_risk_level
                        OR status IS DISTINCT FROM previous_status)""")
 
+_stage("currency_daily_approval_rate", ("fact_transactions",), """
+SELECT currency, transaction_date, count(*) AS transactions,
+  CAST(sum(approved_transaction_count) AS BIGINT) AS approved,
+  CAST(sum(approved_transaction_count) AS DOUBLE) / count(*) AS approval_rate
+FROM fact_transactions GROUP BY ALL""")
+
+_stage("user_contact_quality", ("current_users",), """
+SELECT country, count(*) AS users, count(*) FILTER (WHERE bad_email) AS bad_email,
+  count(*) FILTER (WHERE bad_phone) AS bad_phone,
+  count(*) FILTER (WHERE email IS NULL) AS missing_email,
+  count(*) FILTER (WHERE phone IS NULL) AS missing_phone,
+  count(*) FILTER (WHERE bad_email OR bad_phone) AS bad_contact,
+  CAST(count(*) FILTER (WHERE bad_email OR bad_phone) AS DOUBLE) / count(*) AS bad_contact_share
+FROM (SELECT *, coalesce(NOT regexp_full_match(email, '[^@]*@[^@]*', 's'), false) AS bad_email,
+        coalesce(left(phone, 1) <> '+', false) AS bad_phone FROM current_users) u
+GROUP BY country""")
+
+_stage("merchant_settlement_ledger", ("current_transactions",), """
+SELECT merchant_id, currency, transaction_date, payments, reversals,
+  CAST(payments - reversals AS DECIMAL(28,2)) AS net_amount,
+  CAST(sum(payments - reversals) OVER (PARTITION BY merchant_id, currency ORDER BY transaction_date)
+    AS DECIMAL(28,2)) AS balance
+FROM (SELECT merchant_id, currency, transaction_date,
+        CAST(sum(CASE transaction_type WHEN 'pago' THEN amount ELSE 0 END) AS DECIMAL(28,2)) AS payments,
+        CAST(sum(CASE transaction_type WHEN 'reversa' THEN amount ELSE 0 END) AS DECIMAL(28,2)) AS reversals
+      FROM current_transactions
+      WHERE status = 'aprobado' AND transaction_type IN ('pago', 'reversa') GROUP BY ALL) d""")
+
+_stage("month_close_restatement", ("valid_transaction_changes", "current_transactions"), """
+SELECT * FROM (WITH months AS (
+  SELECT DISTINCT date_trunc('month', transaction_date)::DATE AS month FROM valid_transaction_changes),
+closed AS (
+  SELECT DISTINCT ON (m.month, v.transaction_id) m.month, v.*
+  FROM months m JOIN valid_transaction_changes v
+    ON v._sequence_ts < m.month + INTERVAL 1 MONTH + INTERVAL 4 DAY
+  ORDER BY m.month, v.transaction_id, v._sequence_ts DESC, v._source_file DESC, v._record_hash DESC),
+both_states AS (
+  SELECT month, currency, amount, 1 AS c, 0 AS l FROM closed
+  WHERE status = 'aprobado' AND date_trunc('month', transaction_date) = month
+  UNION ALL
+  SELECT date_trunc('month', transaction_date)::DATE, currency, amount, 0, 1
+  FROM current_transactions WHERE status = 'aprobado')
+SELECT month, currency, CAST(sum(c) AS BIGINT) AS closed_transactions,
+  CAST(sum(amount * c) AS DECIMAL(28,2)) AS closed_amount,
+  CAST(sum(l) AS BIGINT) AS latest_transactions,
+  CAST(sum(amount * l) AS DECIMAL(28,2)) AS latest_amount,
+  CAST(sum(amount * (l - c)) AS DECIMAL(28,2)) AS restated_amount
+FROM both_states GROUP BY month, currency)""")
+
+_stage("star_sales_cube", ("fact_transactions", "dim_date", "dim_merchant", "dim_user", "dim_channel"), """
+SELECT concat_ws(',', CASE WHEN grouping(d.year) = 0 THEN 'year' END,
+    CASE WHEN grouping(m.category) = 0 THEN 'category' END,
+    CASE WHEN grouping(u.country) = 0 THEN 'country' END,
+    CASE WHEN grouping(c.channel_group) = 0 THEN 'channel_group' END) AS split_by,
+  f.currency, d.year, m.category, u.country, c.channel_group, count(*) AS transactions,
+  CAST(coalesce(sum(f.amount) FILTER (WHERE f.status = 'aprobado'), 0) AS DECIMAL(28,2)) AS approved_amount,
+  CAST(sum(f.reverse_transaction_count) AS BIGINT) AS reversals, count(DISTINCT f.user_id) AS users
+FROM fact_transactions f LEFT JOIN dim_date d ON f.date_key = d.date_key
+LEFT JOIN dim_merchant m ON f.merchant_id = m.merchant_id LEFT JOIN dim_user u ON f.user_id = u.user_id
+LEFT JOIN (SELECT DISTINCT channel_id, channel_group FROM dim_channel) c ON f.channel_id = c.channel_id
+GROUP BY f.currency, CUBE (d.year, m.category, u.country, c.channel_group)""")
+
+_stage("point_in_time_risk",
+       ("transactions_enriched", "valid_merchant_changes", "valid_user_changes"), """
+SELECT t.transaction_id, t.merchant_id, t.user_id, t._ingested_at,
+  m._sequence_ts AS merchant_known_since, m.status AS merchant_status, m.risk_level,
+  u._sequence_ts AS user_known_since, u.segment AS user_segment,
+  CAST(least(100, CASE m.risk_level WHEN 'alto' THEN 60
+      WHEN 'medio' THEN 35 WHEN 'bajo' THEN 15 ELSE 25 END
+    + CASE WHEN t.status = 'rechazado' THEN 25 ELSE 0 END
+    + CASE WHEN t.is_reverse THEN 15 ELSE 0 END) AS INTEGER) AS risk_score_then,
+  t.risk_score AS risk_score_now
+FROM transactions_enriched t
+LEFT JOIN LATERAL (SELECT * FROM valid_merchant_changes v
+  WHERE v.merchant_id = t.merchant_id AND v._sequence_ts <= t._ingested_at
+  ORDER BY v._sequence_ts DESC, v._source_file DESC, v._record_hash DESC LIMIT 1) m ON true
+LEFT JOIN LATERAL (SELECT * FROM valid_user_changes v
+  WHERE v.user_id = t.user_id AND v._sequence_ts <= t._ingested_at
+  ORDER BY v._sequence_ts DESC, v._source_file DESC, v._record_hash DESC LIMIT 1) u ON true""")
+
 # Streaming and restartable jobs end in the same tables as the batch stages.
 _stage("stream_current_transactions", ("current_transactions",),
        "SELECT * FROM current_transactions")

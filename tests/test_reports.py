@@ -17,13 +17,13 @@ def test_rates_fill_missing_sides_with_zero(spark):
     rejected = spark.createDataFrame([(D1, "Silver", "transactions", "silver.transactions", "x", 4),
                                       (D2, "Silver", "users", "silver.users", "y", 3)], REJECTED)
     rates = {(r.event_date, r.layer): (r.processed_records, r.rejected_records, r.rejection_rate)
-             for r in reports.rejection_rate_by_layer(processed, rejected).collect()}
+             for r in reports.rejection_rate_by_layer(reports.combined(processed, rejected)).collect()}
     assert rates == {(D1, "Silver"): (10, 4, 0.4), (D1, "Gold"): (0, 0, 0.0),
                      (D2, "Silver"): (0, 3, 0.0)}
-    stacked = reports.observability_summary(processed, rejected).collect()
+    stacked = reports.observability_summary(reports.combined(processed, rejected)).collect()
     assert len(stacked) == 4 and all(r.rejection_rate == 0.0 for r in stacked)
     overall = reports.overall_rejection_rate(
-        reports.rejection_rate_by_layer(processed, rejected)).first()[0]
+        reports.rejection_rate_by_layer(reports.combined(processed, rejected))).first()[0]
     assert overall == 7 / 10
 
 
@@ -43,5 +43,7 @@ def test_filtered_report_and_value_counts(spark):
     got = reports.filtered_layer_report(by_layer, D2, D2, ["Silver", "Gold"]).collect()
     assert sorted(r.layer for r in got) == ["Gold", "Silver"]
     assert reports.filtered_layer_report(by_layer, D1, D1, ["Gold"]).count() == 0
-    counts = {r.layer: r.rows for r in reports.filter_value_counts(by_layer, "layer").collect()}
-    assert counts == {"Bronze": 1, "Silver": 1, "Gold": 1}
+    values = {(r.filter_name, r.filter_value): r.matching_rows
+              for r in reports.report_filter_values(by_layer, D2, None, ["Silver"]).collect()}
+    assert values == {("event_date", "2024-01-01"): 0, ("event_date", "2024-01-02"): 1,
+                      ("layer", "Bronze"): 0, ("layer", "Silver"): 1, ("layer", "Gold"): 1}

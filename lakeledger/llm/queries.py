@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 
 from lakeledger.llm import (
     byte_bpe,
+    conversation_trie,
     exact_dedup,
     language_id,
+    lexical_search,
     line_dedup,
     near_dedup,
     quality_classifier,
     source_mixing,
     token_counts,
+    toxicity,
     vector_search,
     warc,
 )
 from lakeledger.llm.storage import read_table
 
 GOOD_QUALITY = 0.3
+TOXIC = 0.3
 TOKEN_LIMIT = 1024
 
 
@@ -118,3 +122,23 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives and read back."""
     return warc.archive(read_table(spark, folder, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    lexicon = toxicity.train(docs, read_table(spark, folder, "labels").filter(_remainder(4) != 2))
+    scored = docs.select("doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"),
+                         toxicity.score(F.col("text"), lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def shared_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of conversations that borrow their openings within groups of five."""
+    turns = conversation_trie.numbered_turns(read_table(spark, folder, "conversations"))
+    return conversation_trie.build_trie(conversation_trie.with_shared_openings(turns))
+
+
+def item_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

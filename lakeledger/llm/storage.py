@@ -40,18 +40,27 @@ def _place(df: DataFrame) -> Column:
     return F.struct(file["file_path"].alias("file"), file["row_index"].alias("row")).alias("place")
 
 
+def _is_plain_read(df: DataFrame) -> bool:
+    """Whether each row of ``df`` is one row of a scanned file: columns may be chosen
+    or computed and rows filtered, but nothing repeats or combines them."""
+    node = df._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter", "SubqueryAlias") and node.deterministic():
+        node = node.children().head()
+    return node.getClass().getSimpleName() == "LogicalRelation"
+
+
 def anchored(df: DataFrame) -> DataFrame:
-    """A frame with the rows of ``df`` whose places are the same at every read.
+    """A frame with the rows of ``df`` whose places are the same at every read, and no two alike.
 
-    That is ``df`` itself if it scans files, else a copy in the shared folder.
-    Rows that an explode or a join has repeated since the scan share a place:
-    pass such a frame through ``stored`` first.
+    That is ``df`` itself if it only reads a table, else a copy in the shared folder.
     """
-    try:
-        df.select(_place(df))
-        return df
-    except AnalysisException:
-        return stored(df, "input")
+    if _is_plain_read(df):
+        try:
+            df.select(_place(df))
+            return df
+        except AnalysisException:                # a projection has dropped the file's metadata
+            pass
+    return stored(df, "input")
 
 
 def placed(df: DataFrame) -> DataFrame:

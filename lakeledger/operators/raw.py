@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.functions.json_text import mark_numbers, restore_numbers
+
 RAW_AUDIT = ("_rescued_data", "_raw_record", "_source_file", "_ingested_at", "_load_date")
 
 
@@ -46,23 +48,22 @@ def raw_from_delimited_rows(landing: DataFrame, columns: Sequence[str]) -> DataF
 def raw_from_json_records(landing: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One JSON object per row, bound to the feed fields by exact key.
 
-    The object is parsed once into a map of variants: a string value gives its
-    text, any other value its JSON text, and every other key (differently
-    cased names included) is rescued with its typed value.
+    A string value gives its text, any other value its JSON text with numbers as
+    they are written.  All other keys, differently cased names included, are
+    rescued with their typed values.
     """
-    parsed = F.from_json(F.col("record_json"), "map<string,variant>")
-    rows = landing.select("*", parsed.alias("_obj"))
+    marked = mark_numbers(F.col("record_json"))
+    rows = landing.select("*", F.from_json(marked, "map<string,string>").alias("_texts"),
+                          F.from_json(marked, "map<string,variant>").alias("_obj"))
     obj = F.col("_obj")
 
     def field(name: str) -> Column:
-        value = F.try_element_at(obj, F.lit(name))
-        return F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string")) \
-            .otherwise(value.cast("string"))
+        return restore_numbers(F.try_element_at("_texts", F.lit(name)))
 
     extras = F.map_filter(obj, lambda k, v: ~k.isin(list(columns)))
     rescued = (
         F.when(obj.isNull(), F.to_json(F.struct(F.col("record_json").alias("_corrupt_record"))))
-        .when(F.size(extras) > 0, F.to_json(extras))
+        .when(F.size(extras) > 0, restore_numbers(F.to_json(extras)))
     )
     bound = rows.select("*", *[field(c).alias(c) for c in columns])
     return bound.select(*columns, *_audit(rescued, columns))

@@ -5,7 +5,8 @@ Two layouts cover every table of the pipeline:
 * :class:`AppendTable` - an append-only table written by streaming
   micro-batches.  Each batch lands in its own ``batch=<id>`` folder and a
   replayed batch overwrites exactly that folder, so a batch is applied once
-  however often Spark replays it after a failure.
+  however often Spark replays it after a failure.  Rows can be divided further
+  by a date column, and chosen dates or whole batches can be replaced at once.
 * :class:`SnapshotTable` - a keyed or derived table published as whole
   versions ``version=<n>``.  A version counts once Spark's job commit has
   written its ``_SUCCESS`` marker; readers always see the newest committed
@@ -18,14 +19,20 @@ the same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
 class FileSystem:
-    """Minimal listing and existence checks through the JVM Hadoop API."""
+    """Minimal listing, existence checks and clean-up through the JVM Hadoop API."""
+
+    made: set[str] = set()       # folders that this process has written first
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
@@ -40,6 +47,28 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
+    def note_new(self, path: str) -> None:
+        """Remember a folder that is about to be written for the first time."""
+        if not self.exists(path):
+            self.made.add(path)
+
+    def remove_own(self, paths: Iterable[str]) -> list[str]:
+        """Delete those folders that this process made; return the others, which are
+        left to whoever runs the warehouse."""
+        left = []
+        for path in paths:
+            if path in self.made:
+                self._fs(path).delete(self._path(path), True)
+                self.made.discard(path)
+            elif self.exists(path):
+                left.append(path)
+        return left
+
+    def parents_of(self, pattern: str) -> list[str]:
+        """Names of the folders whose child matches a glob pattern, found in one call."""
+        found = self._fs(pattern).globStatus(self._path(pattern)) or []
+        return sorted(status.getPath().getParent().getName() for status in found)
+
     def child_dirs(self, path: str, prefix: str) -> list[str]:
         """Names of the sub-folders of ``path`` whose names start with ``prefix``."""
         if not self.exists(path):
@@ -57,40 +86,88 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 class AppendTable:
-    """Append-only table made of idempotent per-batch folders."""
+    """Append-only table made of idempotent per-batch folders.
+
+    With ``divide_by``, a date column, every batch is divided into a folder per
+    date, so a filter on it reads only the dates that it names.
+    """
 
     PARTITION = "batch"
+    REPLACEMENT = "replacement-"
+    _COVERED = "batch string, first date, last date"
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None,
+                 divide_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.divide_by = divide_by
 
     def batch_path(self, batch: str) -> str:
         return f"{self.path}/{self.PARTITION}={batch}"
 
     def write_batch(self, df: DataFrame, batch: str) -> None:
         """Write (or rewrite, on replay) the rows of one batch."""
-        df.write.mode("overwrite").parquet(self.batch_path(batch))
+        FileSystem(self.spark).note_new(self.batch_path(batch))
+        writer = df.write
+        if self.divide_by:
+            # Rows of a date go to one file, or to several if they are many.
+            writer = df.hint("rebalance", self.divide_by).write.partitionBy(self.divide_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.batch_path(batch))
 
     def committed_batches(self) -> list[str]:
-        fs = FileSystem(self.spark)
-        names = fs.child_dirs(self.path, f"{self.PARTITION}=")
-        return [n.split("=", 1)[1] for n in names
-                if fs.exists(f"{self.path}/{n}/{SUCCESS_MARKER}")]
+        names = FileSystem(self.spark).parents_of(f"{self.path}/{self.PARTITION}=*/{SUCCESS_MARKER}")
+        return [n.split("=", 1)[1] for n in names]
+
+    def replace(self, rows: DataFrame, first: dt.date | None = None, last: dt.date | None = None,
+                prefix: str = "") -> list[str]:
+        """Put ``rows`` in the place of all stored rows, at once for every reader.
+
+        With ``first`` and ``last`` only the rows of these dates, both included, are
+        replaced; ``prefix`` limits the replacement to batches with such names.  A
+        replacement that was stopped has no effect and can be started again.
+        Returns the folders that no reader needs any longer.
+        """
+        dated = first is not None
+        if dated:
+            rows = rows.filter(F.col(self.divide_by).between(F.lit(first), F.lit(last)))
+        covered = [b for b in self.committed_batches() if b.startswith((prefix, self.REPLACEMENT + prefix))]
+        tried = FileSystem(self.spark).child_dirs(f"{self.path}/replaced", self.REPLACEMENT + prefix)
+        name = f"{self.REPLACEMENT}{prefix}{len(tried) + 1:06d}"
+        (self.spark.createDataFrame([(b, first, last) for b in covered], self._COVERED)
+         .coalesce(1).write.parquet(f"{self.path}/replaced/{name}"))
+        self.write_batch(rows, name)
+        return [] if dated else [self.batch_path(b) for b in covered]
+
+    def _replaced(self, batches: list[str]) -> tuple[set[str], dict[tuple, list[str]]]:
+        """Batches replaced as a whole, and by range of dates those replaced in part."""
+        paths = [f"{self.path}/replaced/{b}" for b in batches if b.startswith(self.REPLACEMENT)]
+        whole: set[str] = set()
+        parts: dict[tuple, list[str]] = {}
+        for row in self.spark.read.schema(self._COVERED).parquet(*paths).collect() if paths else []:
+            if row["first"] is None:
+                whole.add(row["batch"])
+            else:
+                parts.setdefault((row["first"], row["last"]), []).append(row["batch"])
+        return whole, parts
 
     def read(self) -> DataFrame:
         batches = self.committed_batches()
+        whole, parts = self._replaced(batches)
+        batches = [b for b in batches if b not in whole]
         if not batches:
             if self.schema is None:
                 raise FileNotFoundError(f"table {self.path} has no committed batch")
             return _empty(self.spark, self.schema)
-        paths = [self.batch_path(b) for b in batches]
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is not None:
             reader = reader.schema(T.StructType(
                 list(self.schema.fields) + [T.StructField(self.PARTITION, T.StringType())]))
-        return reader.parquet(*paths).drop(self.PARTITION)
+        rows = reader.parquet(*[self.batch_path(b) for b in batches])
+        for (first, last), covered in parts.items():
+            replaced = F.col(self.PARTITION).isin(covered) & F.col(self.divide_by).between(F.lit(first), F.lit(last))
+            rows = rows.filter(~F.coalesce(replaced, F.lit(False)))
+        return rows.select(*self.schema.names) if self.schema is not None else rows.drop(self.PARTITION)
 
 
 class SnapshotTable:
@@ -107,10 +184,8 @@ class SnapshotTable:
         return f"{self.path}/{self.PARTITION}={version:012d}"
 
     def committed_versions(self) -> list[int]:
-        fs = FileSystem(self.spark)
-        names = fs.child_dirs(self.path, f"{self.PARTITION}=")
-        return [int(n.split("=", 1)[1]) for n in names
-                if fs.exists(f"{self.path}/{n}/{SUCCESS_MARKER}")]
+        names = FileSystem(self.spark).parents_of(f"{self.path}/{self.PARTITION}=*/{SUCCESS_MARKER}")
+        return [int(n.split("=", 1)[1]) for n in names]
 
     def latest_version(self, before: int | None = None) -> int | None:
         versions = [v for v in self.committed_versions() if before is None or v < before]
@@ -118,6 +193,7 @@ class SnapshotTable:
 
     def publish(self, df: DataFrame, version: int) -> None:
         """Write a complete new version; it becomes visible at job commit."""
+        FileSystem(self.spark).note_new(self.version_path(version))
         df.write.mode("overwrite").parquet(self.version_path(version))
 
     def read(self, version: int | None = None) -> DataFrame:

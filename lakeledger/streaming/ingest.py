@@ -8,7 +8,10 @@ every file's rows exactly once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeledger.payments import Feed
 from lakeledger.sources import landing as L
@@ -39,3 +42,25 @@ def ingest_raw(spark: SparkSession, feed: Feed, landing_path: str, raw_table: Ap
 
     run_foreach_batch(stream, apply, checkpoint)
     return done["n"]
+
+
+def reload_load_dates(raw_table: AppendTable, feed: Feed, landing: DataFrame,
+                      first: dt.date | None = None, last: dt.date | None = None,
+                      descriptor: FeedDescriptor | None = None) -> DataFrame:
+    """Read the files of some load dates again and replace these dates in the raw table.
+
+    ``first`` and ``last`` are both included; by default they are the first and last
+    day of the calendar month of the latest load date.  Other dates keep their files,
+    and readers see either the old or the new rows of all the dates.  Returns a row
+    per load date of the table: _load_date, rows, files, reloaded.
+    """
+    if first is None or last is None:
+        month = raw_table.read().agg(F.trunc(F.max("_load_date"), "month").alias("first")).select(
+            "first", F.last_day("first").alias("last")).first()
+        first, last = first or month["first"], last or month["last"]
+    landed = F.col("landed_at").cast("timestamp").cast("date")
+    raw_table.replace(raw_projection(feed, landing.filter(landed.between(F.lit(first), F.lit(last))), descriptor),
+                      first, last)
+    return raw_table.read().groupBy("_load_date").agg(
+        F.count("*").alias("rows"), F.count_distinct("_source_file").alias("files")).select(
+        "*", F.col("_load_date").between(F.lit(first), F.lit(last)).alias("reloaded"))

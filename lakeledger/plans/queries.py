@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger import payments as P
-from lakeledger.operators import accounts, analytics, cdc, chains, monitoring, privacy, reports, star
+from lakeledger.operators import (
+    accounts, analytics, cdc, chains, identities, monitoring, privacy, reports, star,
+)
 from lakeledger.plans.medallion import MedallionPlan
 from lakeledger.session import checkpoint_root, stored
 from lakeledger.sources import landing
@@ -409,6 +411,11 @@ def star_sales_cube(spark, folder):
     return accounts.star_sales_cube(*[star.STAR_TABLES[name](enriched) for name in tables])
 
 
+def resolve_user_identities(spark, folder):
+    """The person behind each current user, by shared documents and emails."""
+    return identities.resolve_identities(current_users(spark, folder))
+
+
 # -- publication -------------------------------------------------------------
 def refresh_star_schema(spark, folder, warehouse: str | None = None):
     """Publish gold and the five star tables into ``warehouse``.

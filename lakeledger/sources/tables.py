@@ -57,9 +57,8 @@ class FileSystem:
         left to whoever runs the warehouse."""
         left = []
         for path in paths:
-            if path in self.made:
+            if any(path == made or path.startswith(f"{made}/") for made in self.made):
                 self._fs(path).delete(self._path(path), True)
-                self.made.discard(path)
             elif self.exists(path):
                 left.append(path)
         return left
@@ -119,21 +118,19 @@ class AppendTable:
         names = FileSystem(self.spark).parents_of(f"{self.path}/{self.PARTITION}=*/{SUCCESS_MARKER}")
         return [n.split("=", 1)[1] for n in names]
 
-    def replace(self, rows: DataFrame, first: dt.date | None = None, last: dt.date | None = None,
-                prefix: str = "") -> list[str]:
+    def replace(self, rows: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> list[str]:
         """Put ``rows`` in the place of all stored rows, at once for every reader.
 
         With ``first`` and ``last`` only the rows of these dates, both included, are
-        replaced; ``prefix`` limits the replacement to batches with such names.  A
-        replacement that was stopped has no effect and can be started again.
-        Returns the folders that no reader needs any longer.
+        replaced.  A replacement that was stopped has no effect and can be started
+        again.  Returns the folders that no reader needs any longer.
         """
         dated = first is not None
         if dated:
             rows = rows.filter(F.col(self.divide_by).between(F.lit(first), F.lit(last)))
-        covered = [b for b in self.committed_batches() if b.startswith((prefix, self.REPLACEMENT + prefix))]
-        tried = FileSystem(self.spark).child_dirs(f"{self.path}/replaced", self.REPLACEMENT + prefix)
-        name = f"{self.REPLACEMENT}{prefix}{len(tried) + 1:06d}"
+        covered = self.committed_batches()
+        tried = FileSystem(self.spark).child_dirs(f"{self.path}/replaced", self.REPLACEMENT)
+        name = f"{self.REPLACEMENT}{len(tried) + 1:06d}"
         (self.spark.createDataFrame([(b, first, last) for b in covered], self._COVERED)
          .coalesce(1).write.parquet(f"{self.path}/replaced/{name}"))
         self.write_batch(rows, name)
@@ -270,13 +267,25 @@ class BucketedTable:
     def read(self, version: int | None = None) -> DataFrame:
         return self.read_buckets(self.manifest(version))
 
+    def outdated(self) -> list[str]:
+        """Folders of buckets and manifests that the newest version doesn't need."""
+        fs, current = FileSystem(self.spark), self.manifest()
+        needed = {f"{self.data_path(v)}/{self.BUCKET}={b}" for b, v in current.items()}
+        data, manifests = f"{self.path}/data", self._manifests()
+        held = [f"{data}/{v}/{b}" for v in fs.child_dirs(data, "version=")
+                for b in fs.child_dirs(f"{data}/{v}", f"{self.BUCKET}=")]
+        return ([path for path in held if path not in needed]
+                + [manifests.version_path(v) for v in manifests.committed_versions()[:-1]])
+
     def publish_buckets(self, rows: DataFrame, version: int, previous: dict[int, int],
                         touched: list[int], buckets: int) -> None:
         """Write the rows of the touched buckets (column ``bucket``) as ``version``.
 
-        The rows are clustered by bucket first, so each bucket is one file.
+        The rows are clustered by bucket first, so each bucket is one file, or
+        several where it is large.
         """
-        (rows.repartition(self.BUCKET).write.mode("overwrite").partitionBy(self.BUCKET)
+        FileSystem(self.spark).note_new(self.data_path(version))
+        (rows.hint("rebalance", self.BUCKET).write.mode("overwrite").partitionBy(self.BUCKET)
          .parquet(self.data_path(version)))
         entries = {**previous, **{b: version for b in touched}}
         manifest = self.spark.createDataFrame([(b, v, buckets) for b, v in sorted(entries.items())],

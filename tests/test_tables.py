@@ -51,13 +51,12 @@ def test_a_stopped_replacement_changes_nothing(spark, table):
 
 
 def test_batches_are_replaced_whole_and_only_own_folders_removed(spark, table):
-    unused = table.replace(frame(spark, [(DAYS[0], 5)]), prefix="a")
-    assert contents(table) == [(DAYS[0], 5), (DAYS[1], 2), (DAYS[2], 2)]
-    assert FileSystem(spark).remove_own(unused) == []
-    foreign = table.batch_path("b")
-    FileSystem.made.discard(foreign)                             # as if an earlier run had written it
-    assert FileSystem(spark).remove_own([foreign]) == [foreign]
-    assert contents(table) == [(DAYS[0], 5), (DAYS[1], 2), (DAYS[2], 2)]
+    unused = table.replace(frame(spark, [(DAYS[0], 5)]))
+    assert contents(table) == [(DAYS[0], 5)]
+    FileSystem.made.discard(table.batch_path("b"))               # as if an earlier run had written it
+    assert FileSystem(spark).remove_own(unused) == [table.batch_path("b")]
+    assert not FileSystem(spark).exists(table.batch_path("a"))
+    assert contents(table) == [(DAYS[0], 5)]
 
 
 def test_a_date_filter_reads_only_its_folders(table):

@@ -148,8 +148,9 @@ class AppendTable:
                 parts.setdefault((row["first"], row["last"]), []).append(row["batch"])
         return whole, parts
 
-    def read(self) -> DataFrame:
-        batches = self.committed_batches()
+    def read(self, after: str = "", until: str | None = None) -> DataFrame:
+        """All rows, or those of the batches whose names follow ``after``, up to ``until``."""
+        batches = [b for b in self.committed_batches() if b > after and (until is None or b <= until)]
         whole, parts = self._replaced(batches)
         batches = [b for b in batches if b not in whole]
         if not batches:

@@ -25,6 +25,7 @@ from lakeledger.llm.storage import new_folder, placed, stored
 FILE_BYTES = 256 << 20
 READ_BYTES = 8 << 20             # most that one read fetches
 GAP_BYTES = 64 << 10             # unwanted bytes worth reading over
+TASK_BYTES = 8 << 20             # archive bytes that a task reads
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 INDEX = "page_id long, url string, file string, offset long, length long, payload_digest string"
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
@@ -133,9 +134,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield _batch([tuple(parse_record(data[a - start:a - start + n]).values())
                               for a, n in members], RECORD)
 
-    # Slices of a file's offsets go to a task each, so a large file is no large task.
-    slice_ = F.floor(F.col("offset") / FILE_BYTES * 16)
-    return (index.select("file", "offset", "length").repartition("file", slice_)
+    # The index is small whatever the archives hold, so the tasks are counted by the bytes
+    # they read.  Slices of a file's offsets are dealt apart, so a large file is no large task.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    slice_ = F.floor(F.col("offset") / TASK_BYTES)
+    return (index.select("file", "offset", "length").repartition(-(-size // TASK_BYTES) or 1, "file", slice_)
             .sortWithinPartitions("file", "offset").mapInArrow(run, RECORD))
 
 

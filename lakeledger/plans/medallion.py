@@ -52,7 +52,12 @@ class MedallionPlan:
                 for r in resolve_descriptors(self.descriptors).collect()}
 
     def descriptor(self, feed: Feed) -> FeedDescriptor | None:
-        return self._resolved.get(feed.name) if self.use_descriptors else None
+        """The feed's effective descriptor; a feed without an active one is an error."""
+        if not self.use_descriptors:
+            return None
+        if feed.name not in self._resolved:
+            raise LookupError(f"no active feed descriptor for source '{feed.name}'")
+        return self._resolved[feed.name]
 
     def landing(self, feed: Feed) -> DataFrame:
         return landing.read_landing(self.spark, self.folder, feed.landing_table)

@@ -25,6 +25,17 @@ MERCHANT_CATEGORIES = ("retail", "restaurante", "farmacia", "supermercado", "tec
                        "transporte", "educacion", "salud", "entretenimiento", "moda")
 MERCHANT_STATUSES = ("activo", "inactivo", "suspendido")
 RISK_LEVELS = ("bajo", "medio", "alto")
+# Catalogues without a rule: other values are reported and never rejected.
+COUNTRIES = ("PE", "CO", "MX", "CL", "AR", "EC", "BR")
+SEGMENTS = ("premium", "estandar", "nuevo")
+
+CATALOGUES = {
+    "transactions": {"channel": CHANNELS, "transaction_type": TRANSACTION_TYPES, "currency": CURRENCIES,
+                     "status": TRANSACTION_STATUSES},
+    "merchants": {"category": MERCHANT_CATEGORIES, "country": COUNTRIES, "status": MERCHANT_STATUSES,
+                  "risk_level": RISK_LEVELS},
+    "users": {"country": COUNTRIES, "segment": SEGMENTS},
+}
 
 # Identifier layouts.
 TRANSACTION_ID_PATTERN = r"^TXN-\d{8}-\d{5}$"

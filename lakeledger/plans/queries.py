@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lakeledger import payments as P
 from lakeledger.operators import (
-    accounts, analytics, cdc, chains, identities, monitoring, privacy, reports, star,
+    accounts, analytics, audit, cdc, chains, identities, monitoring, privacy, quality,
+    reports, star,
 )
 from lakeledger.plans.medallion import MedallionPlan
 from lakeledger.session import checkpoint_root, stored
@@ -411,6 +412,31 @@ def star_sales_cube(spark, folder):
     return accounts.star_sales_cube(*[star.STAR_TABLES[name](enriched) for name in tables])
 
 
+def feed_reconciliation(spark, folder):
+    """What became of every landed row, per file; each feed is cleaned once."""
+    p, parts = plan(spark, folder), []
+    for f in P.FEEDS.values():
+        checked = stored(p.validated(f), "validated")
+        valid, invalid = (split(checked, f.typed_columns) for split in (quality.valid_changes, quality.invalid_changes))
+        parts.append(audit.feed_reconciliation(f, p.raw(f), invalid, valid,
+                                               cdc.current_state(valid, f.key, f.typed_columns)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def uncatalogued_values(spark, folder):
+    p = plan(spark, folder)
+    return reduce(DataFrame.unionByName, [audit.uncatalogued_values(f, p.validated(f), P.CATALOGUES[f.name])
+                                          for f in P.FEEDS.values()])
+
+
+def user_history(spark, folder):
+    return audit.key_history(plan(spark, folder).valid(P.USERS), P.USERS.key, P.USERS.typed_columns)
+
+
+def refund_audit(spark, folder):
+    return audit.refund_audit(stored(current_transactions(spark, folder), "current"))
+
+
 def resolve_user_identities(spark, folder):
     """The person behind each current user, by shared documents and emails."""
     return identities.resolve_identities(current_users(spark, folder))

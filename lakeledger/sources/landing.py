@@ -72,6 +72,12 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMAS[table]).parquet(table_path(folder, table))
 
 
+def read_landing_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Batch read of a landing folder that is otherwise streamed."""
+    schema = LANDING_SCHEMAS[table]
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def stream_landing(spark: SparkSession, path: str, table: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Incremental read of a landing folder: each run sees only new files."""

@@ -9,6 +9,8 @@ every file's rows exactly once.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +19,28 @@ from lakeledger.payments import Feed
 from lakeledger.sources import landing as L
 from lakeledger.sources.descriptors import FeedDescriptor
 from lakeledger.sources.tables import AppendTable
+from lakeledger.streaming.event_log import COMPLETED, log_progress
 from lakeledger.streaming.medallion import raw_projection
 from lakeledger.streaming.upsert import PlannedStop, drop_stream_partitions, run_foreach_batch
 
 
 def ingest_raw(spark: SparkSession, feed: Feed, landing_path: str, raw_table: AppendTable,
                checkpoint: str, descriptor: FeedDescriptor | None = None,
-               max_files_per_trigger: int | None = None, max_batches: int | None = None) -> int:
+               max_files_per_trigger: int | None = None, max_batches: int | None = None,
+               events: AppendTable | None = None) -> int:
     """Append the rows of all new landing files to the raw table.
 
     Returns the number of micro-batches committed by this run.
     ``max_batches`` ends the run early, as a crash between batches would.
+    Every batch that adds rows leaves an event in the log ``events``, which
+    ``monitoring.ingest_batches`` reads: its rows and files, the newest load date,
+    the rows that were still to come, and how long it took.
     """
+    run_id = str(uuid.uuid4())
+    expected = 0
+    if events is not None:
+        landed = L.read_landing_files(spark, landing_path, feed.landing_table)
+        expected = raw_projection(feed, landed, descriptor).count()
     stream = drop_stream_partitions(
         L.stream_landing(spark, landing_path, feed.landing_table, max_files_per_trigger),
         L.LANDING_SCHEMAS[feed.landing_table].fieldNames())
@@ -37,8 +49,22 @@ def ingest_raw(spark: SparkSession, feed: Feed, landing_path: str, raw_table: Ap
     def apply(batch: DataFrame, batch_id: int) -> None:
         if max_batches is not None and done["n"] >= max_batches:
             raise PlannedStop()
+        start = time.monotonic()
         raw_table.write_batch(raw_projection(feed, batch, descriptor), f"{batch_id:012d}")
         done["n"] += 1
+        if events is not None:
+            record(batch_id, start)
+
+    def record(batch_id: int, start: float) -> None:
+        added = spark.read.parquet(raw_table.batch_path(f"{batch_id:012d}")).agg(
+            F.count("*").alias("rows"), F.count_distinct("_source_file").alias("files"),
+            F.max("_load_date").alias("newest")).first()
+        if added["rows"]:
+            metrics = {"num_output_rows": added["rows"], "files": added["files"], "newest": str(added["newest"]),
+                       "backlog_rows": max(expected - raw_table.read().count(), 0),
+                       "duration_ms": round(1000 * (time.monotonic() - start))}
+            log_progress(events, [(feed.raw_table, COMPLETED, {"metrics": metrics})], run_id,
+                         f"{feed.name}-{batch_id:012d}")
 
     run_foreach_batch(stream, apply, checkpoint)
     return done["n"]

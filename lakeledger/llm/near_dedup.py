@@ -42,6 +42,7 @@ class Similarity:
     places: int = 6              # min-hashes in a part
     bits: int = 16               # kept of each min-hash
     tile: int = 800              # members compared at once
+    tile_shingles: int = 4_000_000   # about as many shingles do they have at most
     common: int = 48             # members that all tiles of a cluster share
 
 
@@ -161,17 +162,20 @@ def _in_tiles(members: DataFrame, texts: DataFrame, like: Similarity) -> DataFra
 
 def find_links(rows: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
     """Links (a, b) of digests that connect all documents which are alike."""
-    keyed = (rows.filter("n_shingles > 0").groupBy("digest").agg(F.any_value("keys").alias("keys"))
-             .select("digest", F.explode("keys").alias("key")))
+    keyed = (rows.filter("n_shingles > 0").groupBy("digest")
+             .agg(F.any_value("keys").alias("keys"), F.any_value("n_shingles").cast("int").alias("size"))
+             .select("digest", "size", F.explode("keys").alias("key")))
     keyed = stored(keyed, "near-keys")
     shared = (keyed.groupBy("key").agg(F.min("digest").alias("cluster"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
-    members = stored(keyed.join(shared, "key").select("cluster", "digest").distinct(), "near-clusters")
+    members = stored(keyed.join(shared, "key").select("cluster", "digest", "size").distinct(), "near-clusters")
     needed = (rows.join(members.select("digest").distinct(), "digest", "left_semi")
               .groupBy("digest").agg(F.min("place").alias("place")))
     texts = stored(texts.join(needed, "place").select("digest", "text"), "near-texts")
 
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / like.tile).alias("tiles"))
+    # Tiles hold few members where these are long, so their memory is bounded.
+    needed_tiles = F.ceil(F.greatest(F.count("*") / like.tile, F.sum("size") / like.tile_shingles))
+    sizes = members.groupBy("cluster").agg(needed_tiles.alias("tiles"))
     sized = members.join(sizes, "cluster")
     draw = F.pmod(F.xxhash64("digest"), F.col("tiles") * like.tile)
     everywhere = (F.col("tiles") > 1) & (draw < like.common)
@@ -185,13 +189,13 @@ def find_links(rows: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame
         return links
     known = connected_components(links)
     parts = stored(large.join(known, large.digest == known.node, "left")
-                   .select("cluster", "digest", "tiles",
+                   .select("cluster", "digest", "size", "tiles",
                            F.coalesce("component", "digest").alias("component")), "near-parts")
     counts = parts.groupBy("cluster", "component").agg(F.count("*").alias("n"))
     main = counts.groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
     parts = parts.join(main, "cluster")
     apart = parts.filter("component != main")
-    rounds = apart.groupBy("cluster").agg(F.ceil(F.count("*") / like.tile).alias("groups"))
+    rounds = apart.groupBy("cluster").agg(needed_tiles.alias("groups"))
     parts, apart = parts.join(rounds, "cluster"), apart.join(rounds, "cluster")
     # Every tile of all members meets every group of those left apart.
     spot = lambda by, n: F.pmod(F.xxhash64("digest", F.lit(by)), F.col(n))

@@ -47,3 +47,12 @@ def test_archive_has_a_record_per_row(doubled):
                            F.col("text").alias("html"))
     kinds = [r["record_type"] for r in warc.archive(pages).select("record_type").collect()]
     assert sorted(kinds) == ["response"] * 3 + ["revisit"] * 3
+
+
+def test_clusters_of_long_texts_are_compared_in_small_tiles(spark):
+    """Forty variants of one text, of which every tile may hold about five."""
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join([*words[:i], f"x{i}", *words[i + 1:]])) for i in range(40)] + [(40, "something else")]
+    like = near_dedup.Similarity(tile_shingles=1_500, common=8)
+    found = near_dedup.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), like)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {**dict.fromkeys(range(40), 0), 40: 40}

@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeledger import payments as P
 from lakeledger.operators import cdc, changes, enrich, quality, raw, star
@@ -108,8 +109,21 @@ class MedallionPlan:
         return enrich.enrich_transactions(
             self.current(P.TRANSACTIONS), self.current(P.MERCHANTS), self.current(P.USERS))
 
+    def enriched_with(self, *feeds: Feed) -> DataFrame:
+        """The enriched table for readers of columns from ``feeds`` and transactions only.
+
+        The other feeds count as empty, so their landing tables are neither cleaned
+        nor joined, and their columns are null.
+        """
+        return enrich.enrich_transactions(self.current(P.TRANSACTIONS), *[
+            self.current(f) if f in feeds else self.current(f).filter(F.lit(False)) for f in (P.MERCHANTS, P.USERS)])
+
+    # Whose attributes each star table shows.
+    STAR_FEEDS = {"fact_transactions": (P.MERCHANTS,), "dim_merchant": (P.MERCHANTS,), "dim_user": (P.USERS,),
+                  "dim_channel": (), "dim_date": ()}
+
     def star(self, table: str) -> DataFrame:
-        return star.STAR_TABLES[table](self.transactions_enriched)
+        return star.STAR_TABLES[table](self.enriched_with(*self.STAR_FEEDS[table]))
 
     # -- the tables a full run writes, by published name ------------------
     def written_tables(self) -> dict[str, DataFrame]:

@@ -352,39 +352,39 @@ def file_quality(spark, folder):
 
 # -- business analytics ----------------------------------------------------
 def user_activity_summary(spark, folder):
-    return analytics.user_activity_summary(transactions_enriched(spark, folder))
+    return analytics.user_activity_summary(plan(spark, folder).enriched_with(P.MERCHANTS))
 
 
 def approx_distinct_users_by_merchant_month(spark, folder):
-    return analytics.approx_distinct_users_by_merchant_month(transactions_enriched(spark, folder))
+    return analytics.approx_distinct_users_by_merchant_month(plan(spark, folder).enriched_with())
 
 
 def amount_quantiles_by_currency(spark, folder):
-    return analytics.amount_quantiles_by_currency(fact_transactions(spark, folder))
+    return analytics.amount_quantiles_by_currency(plan(spark, folder).enriched_with())
 
 
 def daily_transaction_summary(spark, folder):
-    return analytics.daily_transaction_summary(fact_transactions(spark, folder))
+    return analytics.daily_transaction_summary(plan(spark, folder).enriched_with())
 
 
 def merchant_monthly_summary(spark, folder):
-    return analytics.merchant_monthly_summary(transactions_enriched(spark, folder))
+    return analytics.merchant_monthly_summary(plan(spark, folder).enriched_with(P.MERCHANTS))
 
 
 def top_merchants_by_amount(spark, folder, k: int = 10):
-    return analytics.top_merchants_by_amount(transactions_enriched(spark, folder), k)
+    return analytics.top_merchants_by_amount(plan(spark, folder).enriched_with(P.MERCHANTS), k)
 
 
 def segment_channel_mix(spark, folder):
-    return analytics.segment_channel_mix(transactions_enriched(spark, folder))
+    return analytics.segment_channel_mix(plan(spark, folder).enriched_with(P.USERS))
 
 
 def risk_score_distribution(spark, folder):
-    return analytics.risk_score_distribution(transactions_enriched(spark, folder))
+    return analytics.risk_score_distribution(plan(spark, folder).enriched_with(P.MERCHANTS))
 
 
 def currency_daily_approval_rate(spark, folder):
-    return accounts.currency_daily_approval_rate(fact_transactions(spark, folder))
+    return accounts.currency_daily_approval_rate(plan(spark, folder).enriched_with())
 
 
 def user_contact_quality(spark, folder):

@@ -34,3 +34,9 @@ def test_landing_scan_is_pruned(spark, small):
     df = Q.raw_transactions(spark, small).select("transaction_id")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "amount" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_reports_read_only_the_feeds_that_they_show(spark, small):
+    assert plan_text(Q.daily_transaction_summary(spark, small)).count("FileScan") == 1
+    assert "user_landing" not in plan_text(Q.fact_transactions(spark, small))
+    assert "merchant_landing" not in plan_text(Q.dim_user(spark, small))

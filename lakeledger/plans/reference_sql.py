@@ -799,6 +799,21 @@ _stage("stream_enriched_transactions",
        ("valid_transaction_changes", "current_merchants", "current_users"),
        _enriched("valid_transaction_changes"))
 
+_stage("stream_stalled_transactions", ("valid_transaction_changes",), """
+SELECT transaction_id, pending_since, alert_at, settled_at, settled_status FROM (
+  SELECT transaction_id, t AS pending_since, t + INTERVAL 168 HOUR AS alert_at, status,
+    lag(status) OVER (PARTITION BY transaction_id ORDER BY t) AS status_before,
+    min(CASE WHEN status <> 'pendiente' THEN t END) OVER later AS settled_at,
+    arg_min(status, CASE WHEN status <> 'pendiente' THEN t END) OVER later AS settled_status,
+    max(t) OVER () AS clock
+  FROM (
+    SELECT transaction_id, _sequence_ts AS t, status FROM valid_transaction_changes
+    QUALIFY row_number() OVER (PARTITION BY transaction_id, _sequence_ts
+      ORDER BY _source_file DESC, _record_hash DESC) = 1)
+  WINDOW later AS (PARTITION BY transaction_id ORDER BY t ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+WHERE status = 'pendiente' AND status_before IS DISTINCT FROM 'pendiente'
+  AND coalesce(settled_at, clock) > alert_at""")
+
 _WRITTEN = (
     ("bronze.transactions", "raw_transactions"), ("bronze.merchants", "raw_merchants"),
     ("bronze.users", "raw_users"),

@@ -2,11 +2,11 @@
 
 The winner of a key is the change with the greatest
 (``_sequence_ts``, ``_source_file``, ``_record_hash``); it replaces the
-key's state whole, so its nulls overwrite older values.  Ranking is a
-``row_number`` over a window partitioned by the key: Spark plans a
-``WindowGroupLimit`` on both sides of the single shuffle, so every map task
-already reduces each key to one row before the exchange and a key with many
-versions cannot flood one reducer.
+key's state whole, so its nulls overwrite older values.  Rows are dealt by
+key before they are ranked, in the single shuffle that ranking needs.  Spark
+would otherwise sort every input split as well, and a split of a well
+compressed file holds far more rows than fit in a task's memory, while the
+partitions of a shuffle are sized by the data.
 """
 
 from __future__ import annotations
@@ -26,14 +26,26 @@ def _newest_first(sequence: Sequence[str]) -> list[Column]:
 
 def latest_by_key(changes: DataFrame, key: str, sequence: Sequence[str] = SEQUENCE) -> DataFrame:
     """One row per key: the change ranked first by the sequence columns."""
-    w = Window.partitionBy(key).orderBy(*_newest_first(sequence))
+    return latest_dealt(changes.repartition(key), [key], sequence)
+
+
+def latest_dealt(changes: DataFrame, keys: Sequence[str], sequence: Sequence[str] = SEQUENCE) -> DataFrame:
+    """``latest_by_key`` for rows that are already dealt by one or more of ``keys``."""
+    w = Window.partitionBy(*keys).orderBy(*_newest_first(sequence))
     return (changes.withColumn("_rank", F.row_number().over(w))
             .filter(F.col("_rank") == 1).drop("_rank"))
 
 
 def current_state(valid: DataFrame, key: str, business: Sequence[str],
                   sequence: Sequence[str] = SEQUENCE) -> DataFrame:
-    """The latest valid version of every key, with the winner's audit columns."""
+    """The latest valid version of every key, with the winner's audit columns.
+
+    The content hash only breaks ties here, so it is shuffled as bytes, which sort
+    like their digits and take half the room.
+    """
+    if "_record_hash" in sequence:
+        digits = F.col("_record_hash")
+        valid = valid.withColumn("_record_hash", F.coalesce(F.unhex(digits), F.encode(digits, "UTF-8")))
     return latest_by_key(valid, key, sequence).select(*business, *STATE_AUDIT)
 
 

@@ -40,3 +40,9 @@ def test_reports_read_only_the_feeds_that_they_show(spark, small):
     assert plan_text(Q.daily_transaction_summary(spark, small)).count("FileScan") == 1
     assert "user_landing" not in plan_text(Q.fact_transactions(spark, small))
     assert "merchant_landing" not in plan_text(Q.dim_user(spark, small))
+
+
+def test_rows_are_dealt_by_key_before_they_are_sorted(spark, small):
+    text = plan_text(MedallionPlan(spark, small).current(P.TRANSACTIONS))
+    before_shuffle = text.split("hashpartitioning(transaction_id")[1]
+    assert "Sort " not in before_shuffle and "WindowGroupLimit" not in before_shuffle

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from lakeledger import payments as P
+from lakeledger.session import stored
 from lakeledger.sources import landing as L
 from lakeledger.sources.tables import AppendTable, FileSystem
 from lakeledger.streaming.ingest import raw_projection, reload_load_dates
@@ -75,3 +76,10 @@ def test_reloaded_table_equals_one_reading(spark, odd, tmp_path):
         assert Counter(map(tuple, table.read().collect())) == Counter(map(tuple, once.collect()))
         assert sum(r["rows"] for r in report.collect()) == once.count()
         assert {r.reloaded for r in report.filter("_load_date < '2026-12-01'").collect()} == {False}
+
+
+def test_a_divided_work_table_reads_only_the_rows_that_a_filter_names(spark):
+    rows = stored(frame(spark, [(d, i) for i, d in enumerate(DAYS)]).select("day", "n"), "divided", "n")
+    chosen = rows.filter("n = 1")
+    assert [tuple(r) for r in chosen.collect()] == [(DAYS[1], 1)]
+    assert "PartitionFilters: [isnotnull(n" in chosen._jdf.queryExecution().executedPlan().toString()

@@ -146,24 +146,32 @@ def star_sales_cube(fact: DataFrame, dim_date: DataFrame, dim_merchant: DataFram
                     dim_user: DataFrame, dim_channel: DataFrame) -> DataFrame:
     """Transactions, approved amounts and users for every subset of four attributes.
 
-    Facts are summed per user and attribute combination before the 16 grouping
-    sets multiply the rows.
+    Facts are shuffled by user once and summed per user and attribute combination.
+    All rows of a user then lie together for each of the 16 subsets too, so its users
+    are counted without sending them, and only sums are shuffled again.
     """
     wide = (fact.join(dim_date.select("date_key", "year"), "date_key", "left")
             .join(dim_merchant.select("merchant_id", "category"), "merchant_id", "left")
-            .join(dim_user.select("user_id", "country"), "user_id", "left")
             .join(dim_channel.select("channel_id", "channel_group").distinct(), "channel_id", "left"))
-    per_user = (wide.groupBy("currency", *CUBE_COLUMNS, "user_id")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.when(F.col("status") == APPROVED, F.col("amount"))).alias("approved"),
-                     F.sum("reverse_transaction_count").alias("reversed")))
-    subsets = [["currency", *[c for i, c in enumerate(CUBE_COLUMNS) if mask >> i & 1]]
-               for mask in range(2 ** len(CUBE_COLUMNS))]
-    split_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS])
-    return (per_user.groupingSets(subsets, "currency", *CUBE_COLUMNS)
-            .agg(split_by.alias("split_by"), F.sum("n").cast("bigint").alias("transactions"),
+    own = [c for c in CUBE_COLUMNS if c != "country"]
+    measures = [F.sum(c).alias(c) for c in ("n", "approved", "reversed")]
+    per_user = (wide.select("currency", *own, "user_id", F.lit(1).alias("n"),
+                            F.when(F.col("status") == APPROVED, F.col("amount")).alias("approved"),
+                            F.col("reverse_transaction_count").alias("reversed"))
+                .repartition("user_id").groupBy("currency", *own, "user_id").agg(*measures)
+                .join(dim_user.select("user_id", "country"), "user_id", "left"))
+    subsets = [[c for i, c in enumerate(CUBE_COLUMNS) if mask >> i & 1] for mask in range(2 ** len(CUBE_COLUMNS))]
+    split = F.explode(F.array(*[F.struct(
+        F.lit(",".join(subset)).alias("split_by"),
+        *[F.when(F.lit(c in subset), F.col(c)).alias(c) for c in CUBE_COLUMNS]) for subset in subsets]))
+    groups = ["split_by", "currency", *CUBE_COLUMNS]
+    return (per_user.select("user_id", "currency", "n", "approved", "reversed", split.alias("_split"))
+            .select("user_id", "currency", "n", "approved", "reversed", "_split.*")
+            .groupBy(*groups, "user_id").agg(*measures)
+            .groupBy(*groups)
+            .agg(F.sum("n").cast("bigint").alias("transactions"),
                  _money(F.sum("approved")).alias("approved_amount"),
                  F.sum("reversed").cast("bigint").alias("reversals"),
-                 F.count_distinct("user_id").alias("users"))
+                 F.count("user_id").alias("users"))
             .select("split_by", "currency", *CUBE_COLUMNS, "transactions", "approved_amount",
                     "reversals", "users"))

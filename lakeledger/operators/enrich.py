@@ -2,7 +2,9 @@
 
 Both joins are left equi-joins on the business key against current-state
 tables that hold one row per key, so the output has exactly one row per
-transaction.  The planner chooses the strategy: the merchant state stays
+transaction.  Users are joined first: theirs is the larger table, for which the
+transactions are shuffled sooner, and they then travel without the merchants'
+columns.  The planner chooses the strategy: the merchant state stays
 small and is broadcast once AQE has measured it, while users grow with the
 business and are shuffle-joined unless their measured size is small.  A hot
 merchant (a tenth of all rows in the sample feeds) is harmless on the
@@ -74,8 +76,8 @@ def enrich_transactions(transactions: DataFrame, merchants: DataFrame,
     m = merchant_attributes(merchants)
     u = user_attributes(users)
     joined = (transactions
-              .join(m, transactions["merchant_id"] == m["_m_id"], "left")
-              .join(u, transactions["user_id"] == u["_u_id"], "left"))
+              .join(u, transactions["user_id"] == u["_u_id"], "left")
+              .join(m, transactions["merchant_id"] == m["_m_id"], "left"))
     date = F.col("transaction_date")
     derived = {
         **M.calendar_columns(date),

@@ -46,3 +46,14 @@ def test_rows_are_dealt_by_key_before_they_are_sorted(spark, small):
     text = plan_text(MedallionPlan(spark, small).current(P.TRANSACTIONS))
     before_shuffle = text.split("hashpartitioning(transaction_id")[1]
     assert "Sort " not in before_shuffle and "WindowGroupLimit" not in before_shuffle
+
+
+def test_transactions_are_shuffled_by_user_without_merchant_columns(spark, small):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(Q.transactions_enriched(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # A plan names the last step first.
+    assert text.index("hashpartitioning(merchant_id") < text.index("hashpartitioning(user_id")

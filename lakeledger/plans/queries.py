@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger import payments as P
+from lakeledger.functions.digests import packed, unpacked
 from lakeledger.operators import (
     accounts, analytics, audit, cdc, chains, identities, monitoring, privacy, quality,
     reports, star,
@@ -154,7 +155,9 @@ def current_state_change_feed(spark, folder, t0: str | None = None, t1: str | No
 
     Without explicit times the window is the last 30 days of ingestion
     before the latest landing: ``t1`` is the latest ingestion time and
-    ``t0`` thirty days earlier.
+    ``t0`` thirty days earlier.  A key without a change in between has the same
+    row at both times, so both states are built for the other keys only, from
+    changes that are cleaned and shuffled once.
     """
     p = plan(spark, folder)
     valid = p.valid(P.TRANSACTIONS)
@@ -163,8 +166,13 @@ def current_state_change_feed(spark, folder, t0: str | None = None, t1: str | No
     t1c = F.lit(t1).cast("timestamp")
     t0c = t1c - F.expr("interval 30 days") if t0 is None else F.lit(t0).cast("timestamp")
 
+    # Merged whatever their number, so that the cost follows the input.
+    changed = valid.filter((F.col("_ingested_at") > t0c) & (F.col("_ingested_at") <= t1c)).select("transaction_id")
+    touched = stored(unpacked(packed(valid.filter(F.col("_ingested_at") <= t1c)).join(
+        changed.distinct().hint("merge"), "transaction_id", "left_semi")), "touched")
+
     def state_until(t):
-        return cdc.current_state(valid.filter(F.col("_ingested_at") <= t), "transaction_id",
+        return cdc.current_state(touched.filter(F.col("_ingested_at") <= t), "transaction_id",
                                  P.TRANSACTIONS.typed_columns)
     return cdc.change_feed(state_until(t0c), state_until(t1c), "transaction_id")
 

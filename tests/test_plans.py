@@ -57,3 +57,9 @@ def test_transactions_are_shuffled_by_user_without_merchant_columns(spark, small
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     # A plan names the last step first.
     assert text.index("hashpartitioning(merchant_id") < text.index("hashpartitioning(user_id")
+
+
+def test_change_feed_ranks_only_keys_that_changed_in_between(spark, small):
+    feed = Q.current_state_change_feed(spark, small)
+    assert "txn_landing" not in plan_text(feed)     # both states come from one stored selection
+    assert feed.filter("change_type = 'delete'").isEmpty() and not feed.isEmpty()

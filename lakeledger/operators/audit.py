@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeledger.functions.digests import shuffle_packed
 from lakeledger.operators.cdc import SEQUENCE, latest_by_key, superseded_changes
 from lakeledger.payments import Feed
 
@@ -22,7 +23,8 @@ def feed_reconciliation(feed: Feed, raw: DataFrame, invalid: DataFrame, valid: D
     of its key, or is current.  Every number is counted in its own table, so
     unaccounted_rows is 0 only if no table has lost or gained rows.
     """
-    changes = valid.groupBy(feed.key, *SEQUENCE).agg(F.count("*").alias("n"))
+    changes = shuffle_packed(valid.select(feed.key, *SEQUENCE), feed.key).groupBy(feed.key, *SEQUENCE).agg(
+        F.count("*").alias("n"))
     lost = superseded_changes(valid, feed.key, "is_valid")
     counted = {
         "landed_rows": raw.groupBy("_source_file").agg(F.count("*").alias("n")),

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeledger.functions.digests import shuffle_packed
+
 SEQUENCE = ("_sequence_ts", "_source_file", "_record_hash")
 STATE_AUDIT = ("_source_file", "_ingested_at", "_processed_at", "_load_date")
 
@@ -53,23 +55,15 @@ def superseded_changes(valid: DataFrame, key: str, detail: str,
                        sequence: Sequence[str] = SEQUENCE) -> DataFrame:
     """Accepted changes that lost to the key's winner, next to that winner.
 
-    The winner of each key comes from an aggregation that combines on the
-    map side (``max_by`` over the sequence), so a key with very many versions
-    is reduced before the shuffle; the distinct versions are then equi-joined
-    to their key's winner, a join that adaptive execution splits when one
-    key is hot.
+    The versions are shuffled by key once, with their hashes as bytes; repeats are
+    dropped and versions ranked where they lie.
     """
-    versions = valid.select(key, *sequence, detail).dropDuplicates([key, *sequence])
-    order = F.struct(*[F.col(c) for c in sequence])
-    winners = (versions.groupBy(key)
-               .agg(F.max_by(F.struct(*[F.col(c) for c in sequence], F.col(detail)), order)
-                    .alias("_w"))
-               .select(F.col(key).alias("_w_key"), "_w"))
-    joined = versions.join(winners, versions[key] == winners["_w_key"])
-    is_winner = F.lit(True)
-    for c in sequence:
-        is_winner = is_winner & F.col(c).eqNullSafe(F.col(f"_w.{c}"))
-    return joined.filter(~is_winner).select(
+    rows = valid.filter(F.col(key).isNotNull()).select(key, *sequence, detail)
+    versions = shuffle_packed(rows, key).dropDuplicates([key, *sequence])
+    newest = Window.partitionBy(key).orderBy(*_newest_first(sequence))
+    ranked = versions.select("*", F.row_number().over(newest).alias("_rank"),
+                             F.first(F.struct(*sequence, detail)).over(newest).alias("_w"))
+    return ranked.filter("_rank > 1").select(
         key, *sequence, detail,
         F.col(f"_w.{sequence[0]}").alias("winner_sequence_ts"),
         F.col(f"_w.{sequence[1]}").alias("winner_source_file"),

@@ -424,7 +424,9 @@ def feed_reconciliation(spark, folder):
     """What became of every landed row, per file; each feed is cleaned once."""
     p, parts = plan(spark, folder), []
     for f in P.FEEDS.values():
-        checked = stored(p.validated(f), "validated")
+        # Only rejected rows need their raw record.
+        checked = stored(p.validated(f).withColumn("_raw_record", F.when(~F.col("is_valid"), F.col("_raw_record"))),
+                         "validated")
         valid, invalid = (split(checked, f.typed_columns) for split in (quality.valid_changes, quality.invalid_changes))
         parts.append(audit.feed_reconciliation(f, p.raw(f), invalid, valid,
                                                cdc.current_state(valid, f.key, f.typed_columns)))

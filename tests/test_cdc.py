@@ -42,3 +42,11 @@ def test_redelivered(spark):
     got = {(r.k, r._record_hash): (r.deliveries, r.files)
            for r in cdc.redelivered_changes(df, "k").collect()}
     assert got == {("a", "h1"): (2, 2), (None, "h3"): (2, 1)}
+
+
+def test_superseded_changes_are_shuffled_once(spark):
+    df = spark.createDataFrame([("a", "s1", T1, "f1", "h1"), ("a", "s2", T2, None, "h2"), (None, "x", T1, "f1", "h1"),
+                                (None, "y", T2, "f1", "h1")], SCHEMA)
+    lost = cdc.superseded_changes(df, "k", "v")
+    assert lost._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [(r.v, r.winner_v, r.winner_source_file) for r in lost.collect()] == [("s1", "s2", None)]

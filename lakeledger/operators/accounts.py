@@ -13,6 +13,7 @@ from lakeledger.operators.analytics import APPROVED
 from lakeledger.operators.cdc import SEQUENCE
 
 PAYMENT, REVERSAL = "pago", "reversa"
+RISK_INPUTS = ("transaction_id", "merchant_id", "user_id", "_ingested_at", "status", "is_reverse", "risk_score")
 CUBE_COLUMNS = ("year", "category", "country", "channel_group")
 
 
@@ -128,8 +129,7 @@ def point_in_time_risk(enriched: DataFrame, valid_merchants: DataFrame,
     to the distinct times of a merchant or user, and the answer is joined back
     by equality.  Later merchant and user files never change ``risk_score_then``.
     """
-    rows = enriched.select("transaction_id", "merchant_id", "user_id", "_ingested_at", "status",
-                           "is_reverse", F.col("risk_score").alias("risk_score_now"))
+    rows = enriched.select(*RISK_INPUTS).withColumnRenamed("risk_score", "risk_score_now")
     merchants = _known_at(rows.select("merchant_id", "_ingested_at").distinct(), valid_merchants,
                           "merchant_id", {"status": "merchant_status", "risk_level": "risk_level"})
     users = _known_at(rows.select("user_id", "_ingested_at").distinct(), valid_users, "user_id",

@@ -409,8 +409,11 @@ def month_close_restatement(spark, folder, close_day: int = 5):
 
 
 def point_in_time_risk(spark, folder):
+    """The columns of the enriched table that are read several times are stored, so
+    transactions are cleaned once."""
     p = plan(spark, folder)
-    return accounts.point_in_time_risk(p.transactions_enriched, p.valid(P.MERCHANTS), p.valid(P.USERS))
+    enriched = stored(p.enriched_with(P.MERCHANTS).select(*accounts.RISK_INPUTS), "enriched")
+    return accounts.point_in_time_risk(enriched, p.valid(P.MERCHANTS), p.valid(P.USERS))
 
 
 def star_sales_cube(spark, folder):

@@ -63,3 +63,7 @@ def test_change_feed_ranks_only_keys_that_changed_in_between(spark, small):
     feed = Q.current_state_change_feed(spark, small)
     assert "txn_landing" not in plan_text(feed)     # both states come from one stored selection
     assert feed.filter("change_type = 'delete'").isEmpty() and not feed.isEmpty()
+
+
+def test_point_in_time_risk_cleans_transactions_once(spark, small):
+    assert "txn_landing" not in plan_text(Q.point_in_time_risk(spark, small))      # all branches read stored rows
